@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from firstseen import spec
 from firstseen.functions import expressions as X
-from firstseen.operators.joins import bounded_broadcast
 
 
 def load_dictionary(table: DataFrame) -> DataFrame:
@@ -37,7 +36,6 @@ def correct_by_dictionary(
     dest: str,
     key: str,
     lookup: DataFrame,
-    broadcast_checked: bool = False,
 ) -> DataFrame:
     """Set `dest` to the lookup of `key`, keeping `dest` when the lookup misses.
 
@@ -46,7 +44,6 @@ def correct_by_dictionary(
     """
     tag = f"__dict_{dest}"
     lk = lookup.select(F.col("lookup_key").alias(tag + "_k"), F.col("lookup_value").alias(tag + "_v"))
-    lk = lk if broadcast_checked else bounded_broadcast(lk)
     joined = df.join(lk, df[key] == lk[tag + "_k"], "left")
     return joined.select(
         *[

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstseen import spec
-from firstseen.operators.joins import bounded_broadcast, equal_on, prefixed
+from firstseen.operators.joins import equal_on, prefixed
 
 
 def join_device_region(
@@ -25,8 +25,9 @@ def join_device_region(
     key so several days join in one pass. Check-in columns keep their order
     and the region's other columns follow.
 
-    Both sides are as large as a day of traffic, so this is a shuffle join on
-    the keys, never a broadcast.
+    Both sides grow with the traffic, so no broadcast is forced: Spark picks a
+    shuffle join on the keys unless the region side is under its broadcast
+    size threshold.
     """
     join_keys = list(keys) + (["pt"] if with_day else [])
     extra = [c for c in regions.columns if c not in join_keys and c not in checkins.columns]
@@ -35,7 +36,7 @@ def join_device_region(
     return joined.select(*[checkins[c] for c in checkins.columns], *[F.col("__r_" + c).alias(c) for c in extra])
 
 
-def enrich_sim2_carrier(df: DataFrame, carriers: DataFrame, broadcast_checked: bool = False) -> DataFrame:
+def enrich_sim2_carrier(df: DataFrame, carriers: DataFrame) -> DataFrame:
     """Add the second SIM's carrier name by looking up its network code.
 
     A left join on every row of the carrier table (nothing deduplicated): a
@@ -43,7 +44,6 @@ def enrich_sim2_carrier(df: DataFrame, carriers: DataFrame, broadcast_checked: b
     null `sim2_carrier`.
     """
     c = carriers.select(F.col("mcc_mac").alias("__c_code"), F.col("operator_en").alias("sim2_carrier"))
-    c = c if broadcast_checked else bounded_broadcast(c)
     joined = df.join(c, df["secondOperator"] == c["__c_code"], "left")
     return joined.select(*[df[x] for x in df.columns], "sim2_carrier")
 
@@ -52,6 +52,5 @@ def enrich_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the English city name from the city table by a left join on
     `city_zh`; a name listed twice doubles the row, a miss gives null."""
     c = cities.select(F.col("city_zh").alias("__c_zh"), F.col("city_en").alias("city_en"))
-    c = bounded_broadcast(c)
     joined = df.join(c, df["city_zh"] == c["__c_zh"], "left")
     return joined.select(*[df[x] for x in df.columns if x != "city_en"], "city_en")

@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups larger than this are joined by a shuffle instead of being shipped to
-# every executor. Rows of a lookup are two short strings, so this bounds a
-# broadcast to a few megabytes.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only when it is proven small.
-
-    Counts at most `max_rows + 1` rows (a cheap action on a lookup table);
-    past the bound the frame is returned unhinted and Spark joins it by a
-    shuffle, with adaptive execution still free to broadcast it at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Broadcast policy: lookup joins carry no broadcast hint. Spark's planner
+# broadcasts a join side only when its estimated size is under
+# `spark.sql.autoBroadcastJoinThreshold`, and adaptive execution re-checks
+# with the real size at run time; beyond that bound the join is a sort-merge
+# join. Large inputs (feeds, regions, history) therefore never get shipped to
+# every executor, whatever their growth, while the small lookups are.
 
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from firstseen import spec
 from firstseen.functions import expressions as X
-from firstseen.operators.joins import bounded_broadcast
 from firstseen.plans.unify import unify_feeds
 from firstseen.sources.tables import Tables, as_tables
 
@@ -220,7 +219,7 @@ def dictionary_misses(spark: SparkSession, tables: str | Tables) -> DataFrame:
         df = t.read(spark, name)
         if value is not None:
             df = df.where(F.col(value).isNotNull())
-        return bounded_broadcast(df.where(F.col(key).isNotNull()).select(F.col(key).alias("__k")).distinct())
+        return df.where(F.col(key).isNotNull()).select(F.col(key).alias("__k")).distinct()
 
     def misses(values: DataFrame, lookup: str, known: DataFrame) -> DataFrame:
         v = values.where(F.col("value").isNotNull())

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstseen import spec
 from firstseen.operators import cleanse, enrich, schema_ops
-from firstseen.operators.joins import bounded_broadcast
 from firstseen.sources import feeds
 from firstseen.sources.tables import Tables, as_tables
 
@@ -32,12 +31,15 @@ def unify_feeds(
     they share, after each was cast to the common types.
     """
     t = as_tables(tables)
-    gen4 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN4_FEEDS, start, end, check_feeds))
+    if check_feeds:
+        # One query checks that every day has each generation's device feeds.
+        feeds.require_feeds(spark, t, [spec.GEN4_FEEDS, spec.GEN5_FEEDS, spec.GEN3_FEEDS], start, end)
+    gen4 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN4_FEEDS, start, end, False))
     gen4 = enrich.join_device_region(gen4, feeds.load_region_feed(spark, t, spec.REGION_FEED[4], start, end))
     open_feed = schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end))
-    gen5 = feeds.load_device_feeds(spark, t, spec.GEN5_FEEDS, start, end, check_feeds)
+    gen5 = feeds.load_device_feeds(spark, t, spec.GEN5_FEEDS, start, end, False)
     gen5 = enrich.join_device_region(gen5, feeds.load_region_feed(spark, t, spec.REGION_FEED[5], start, end))
-    gen3 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN3_FEEDS, start, end, check_feeds))
+    gen3 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN3_FEEDS, start, end, False))
     gen3 = enrich.join_device_region(gen3, feeds.load_region_feed(spark, t, spec.REGION_FEED[3], start, end))
     return schema_ops.union_all_common([gen4, open_feed, gen5, gen3])
 
@@ -55,16 +57,16 @@ def clean_checkins(
     miss); the SIM-2 carrier name from every matching carrier row; the
     validation rules; the SIM-1 network code normalized; the remaining rules;
     and the mixed-case names lower-cased. `imei2` and `mid` are not cleaned.
-    The lookups are tiny, so all four joins broadcast in one stage.
+    The lookups are small, so Spark broadcasts all four joins (its size
+    threshold applies) and the cleaning runs in the stage that reads the feeds.
     """
-    provinces = bounded_broadcast(cleanse.load_dictionary(province_names))
-    cities = bounded_broadcast(cleanse.load_dictionary(city_names))
+    provinces = cleanse.load_dictionary(province_names)
+    cities = cleanse.load_dictionary(city_names)
     carriers = cleanse.load_dictionary(carrier_names)
-    carriers = bounded_broadcast(carriers)
-    df = cleanse.correct_by_dictionary(unified, "province_en", "province_zh", provinces, broadcast_checked=True)
-    df = cleanse.correct_by_dictionary(df, "city_en", "city_zh", cities, broadcast_checked=True)
-    df = cleanse.correct_by_dictionary(df, "sim1_carrier", "brands", carriers, broadcast_checked=True)
-    df = enrich.enrich_sim2_carrier(df, bounded_broadcast(carrier_names))
+    df = cleanse.correct_by_dictionary(unified, "province_en", "province_zh", provinces)
+    df = cleanse.correct_by_dictionary(df, "city_en", "city_zh", cities)
+    df = cleanse.correct_by_dictionary(df, "sim1_carrier", "brands", carriers)
+    df = enrich.enrich_sim2_carrier(df, carrier_names)
     df = cleanse.clean_by_regex(df, spec.RULES_BEFORE_CARRIER)
     df = cleanse.normalize_carrier(df, "brands")
     df = cleanse.clean_by_regex(df, spec.RULES_AFTER_CARRIER)

@@ -80,6 +80,46 @@ def scan_optional_feeds(
     return df
 
 
+def require_feeds(
+    spark: SparkSession,
+    tables: str | Tables,
+    groups: Sequence[Sequence[str]],
+    start: str,
+    end: str | None = None,
+) -> None:
+    """Fail with `MissingFeedsError` unless, on every day of the range, each
+    group of feeds has at least one feed delivered. One query answers all
+    groups: it reads only the day and feed columns and returns at most one
+    row per day and feed."""
+    from firstseen.operators.metrics import day_range
+
+    t = as_tables(tables)
+    end = end or start
+    wanted = [f for g in groups for f in g]
+    by_table: dict[str, list[tuple[str, str | None]]] = {}
+    for f in wanted:
+        table, value = FEED_TABLES.get(f, ("checkin_legacy", f))
+        by_table.setdefault(table, []).append((f, value))
+    present = None
+    for table, pairs in by_table.items():
+        df = t.read(spark, table).where(day_filter(start, end))
+        if any(v is None for _, v in pairs):
+            part = df.select("pt", F.lit(pairs[0][0]).alias("feed")).distinct()
+        else:
+            names = {v: f for f, v in pairs}
+            part = df.where(F.col("feed").isin(list(names))).select("pt", "feed").distinct()
+        present = part if present is None else present.unionByName(part)
+    days = day_range(spark, start, end)
+    seen: dict[str, set[str]] = {}
+    for r in present.collect():
+        seen.setdefault(r["pt"], set()).add(r["feed"])
+    for r in days.collect():
+        got = seen.get(r["pt"], set())
+        for g in groups:
+            if not got.intersection(g):
+                raise MissingFeedsError(f"none of the feeds {list(g)} was delivered on {r['pt']}")
+
+
 def require_days(df: DataFrame, start: str, end: str | None, message: str) -> None:
     """Fail unless every day of the range has rows in `df`."""
     from firstseen.operators.metrics import day_range
