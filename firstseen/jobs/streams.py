@@ -1,0 +1,39 @@
+"""Runnable streaming jobs over the check-in feeds of a tables folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firstseen.session import shared_work_dir
+from firstseen.streaming import checkins
+
+
+def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = f"{shared_work_dir(spark)}/stream-{label}-{uuid.uuid4().hex[:12]}"
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_checkin_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running check-in counts per delivery day and project, computed by a
+    streaming aggregation over the three check-in feeds. The query is run
+    twice on the same checkpoint: the second run finds nothing new and the
+    counts stay the same, as after a stop and restart."""
+    output, checkpoint = _paths(spark, "counts")
+    for _ in range(2):
+        checkins.checkin_counts_stream(spark, tables, output, checkpoint).awaitTermination()
+    return spark.read.schema(
+        "pt string, oem string, product string, region string, operator string, checkins bigint"
+    ).parquet(output)
+
+
+def stream_event_time_counts(spark: SparkSession, tables: str, lateness: str = "3 days") -> DataFrame:
+    """Check-ins per project in daily windows of their own check time, with
+    rows later than the watermark dropped; returns the windows emitted."""
+    output, checkpoint = _paths(spark, "event-time")
+    checkins.event_time_counts_stream(spark, tables, output, checkpoint, lateness).awaitTermination()
+    return spark.read.schema(
+        "window_start timestamp, window_end timestamp, oem string, product string, region string, "
+        "operator string, checkins bigint, batch_id bigint"
+    ).parquet(output).drop("batch_id")

@@ -47,7 +47,7 @@ def correct_by_dictionary(
     joined = df.join(lk, df[key] == lk[tag + "_k"], "left")
     return joined.select(
         *[
-            F.coalesce(F.col(tag + "_v"), F.col(c)).alias(c) if c == dest else F.col(c)
+            F.coalesce(F.col(tag + "_v"), F.col(c)).alias(c) if c == dest else c
             for c in df.columns
         ]
     )
@@ -60,7 +60,7 @@ def clean_by_regex(df: DataFrame, rules: Sequence[tuple[str, str]] = spec.RULES_
     """
     by_col = {c: p for c, p in rules if c in df.columns}
     return df.select(
-        *[X.first_match_or_missing(c, by_col[c]).alias(c) if c in by_col else F.col(c) for c in df.columns]
+        *[X.first_match_or_missing(c, by_col[c]).alias(c) if c in by_col else c for c in df.columns]
     )
 
 

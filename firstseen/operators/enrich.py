@@ -33,7 +33,7 @@ def join_device_region(
     extra = [c for c in regions.columns if c not in join_keys and c not in checkins.columns]
     r = prefixed(regions.select(*join_keys, *extra), "__r_")
     joined = checkins.join(r, equal_on(checkins, r, join_keys, "__r_"), "inner")
-    return joined.select(*[checkins[c] for c in checkins.columns], *[F.col("__r_" + c).alias(c) for c in extra])
+    return joined.select(*checkins.columns, *[F.col("__r_" + c).alias(c) for c in extra])
 
 
 def enrich_sim2_carrier(df: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def enrich_sim2_carrier(df: DataFrame, carriers: DataFrame) -> DataFrame:
     """
     c = carriers.select(F.col("mcc_mac").alias("__c_code"), F.col("operator_en").alias("sim2_carrier"))
     joined = df.join(c, df["secondOperator"] == c["__c_code"], "left")
-    return joined.select(*[df[x] for x in df.columns], "sim2_carrier")
+    return joined.select(*df.columns, "sim2_carrier")
 
 
 def enrich_city(df: DataFrame, cities: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def enrich_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     `city_zh`; a name listed twice doubles the row, a miss gives null."""
     c = cities.select(F.col("city_zh").alias("__c_zh"), F.col("city_en").alias("city_en"))
     joined = df.join(c, df["city_zh"] == c["__c_zh"], "left")
-    return joined.select(*[df[x] for x in df.columns if x != "city_en"], "city_en")
+    return joined.select(*[x for x in df.columns if x != "city_en"], "city_en")

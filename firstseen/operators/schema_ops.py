@@ -87,15 +87,19 @@ def union_common_columns(left: DataFrame, right: DataFrame) -> DataFrame:
     Where the two types differ, both sides are cast first to a common type
     (wider number, else text; timestamps as `yyyy-MM-dd HH:mm:ss`).
     """
-    right_by_lower = {c.lower(): c for c in right.columns}
-    common = [c for c in left.columns if c.lower() in right_by_lower]
     ltypes = {f.name: f.dataType for f in left.schema.fields}
     rtypes = {f.name: f.dataType for f in right.schema.fields}
+    right_by_lower = {c.lower(): c for c in rtypes}
+    common = [c for c in ltypes if c.lower() in right_by_lower]
     lsel, rsel = [], []
     for c in common:
         rc = right_by_lower[c.lower()]
-        lsel.append(_aligned(c, ltypes[c], rtypes[rc]).alias(c))
-        rsel.append(_aligned(rc, rtypes[rc], ltypes[c]).alias(c))
+        if ltypes[c] == rtypes[rc]:
+            lsel.append(c)
+            rsel.append(c if rc == c else F.col(rc).alias(c))
+        else:
+            lsel.append(_aligned(c, ltypes[c], rtypes[rc]).alias(c))
+            rsel.append(_aligned(rc, rtypes[rc], ltypes[c]).alias(c))
     return left.select(*lsel).unionByName(right.select(*rsel))
 
 
@@ -148,7 +152,10 @@ def activation_detail_layout(first_seen: DataFrame) -> DataFrame:
     for c in first_seen.columns:
         if c == "mid":
             continue
-        expr = converted.get(c, F.col(c))
-        cols.append(expr.alias(spec.DETAIL_RENAMES.get(c, c)))
+        name = spec.DETAIL_RENAMES.get(c, c)
+        if c in converted:
+            cols.append(converted[c].alias(name))
+        else:
+            cols.append(c if name == c else F.col(c).alias(name))
     fillers = [F.lit("0").alias(n) for n in spec.FILLER_COLUMNS]
     return first_seen.select(*cols, *fillers, F.col("secondoperator").alias("sim2_mac"))

@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Python call-site capture per DataFrame call; off for batch jobs, where
+    # it only adds driver overhead.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
