@@ -84,17 +84,18 @@ def as_int32(c: str | Column) -> Column:
 
 def epoch_seconds_to_text(c: str | Column) -> Column:
     """Epoch seconds as `yyyy-MM-dd HH:mm:ss` in UTC, independent of the
-    session time zone. Fractions of a second are cut."""
+    session time zone. Fractions of a second are cut; null stays null."""
     secs = F.floor(_col(c)).cast("long")
     day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
     sod = F.pmod(secs, F.lit(86400))
-    return F.format_string(
+    text = F.format_string(
         "%s %02d:%02d:%02d",
         day.cast("string"),
         (sod / 3600).cast("int"),
         ((sod % 3600) / 60).cast("int"),
         (sod % 60).cast("int"),
     )
+    return F.when(secs.isNotNull(), text)
 
 
 def epoch_seconds_to_date(c: str | Column) -> Column:

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firstseen.plans import analytics
+from firstseen import spec
+from firstseen.functions import expressions as X
+from firstseen.operators.dedup import order_id_pair
+from firstseen.plans import analytics, classifier, identities
+from firstseen.plans.unify import cleaned_checkins
+from firstseen.sources.tables import Tables
 
 FIRST_DAY = "2024-03-01"
 LAST_DAY = "2024-03-30"
@@ -64,3 +72,30 @@ def approx_first_seen_counts(spark: SparkSession, tables: str, start: str = FIRS
 def approx_checkin_quantiles(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
     """Percentiles of check-ins per device per day."""
     return analytics.approx_checkin_quantiles(_act(spark, tables, start, end))
+
+
+def link_device_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected components of IMEIs and MIDs seen together on any check-in."""
+    t = Tables(tables)
+    clean_imei = X.first_match_or_missing("imei", spec.RULES["imei"]).alias("id1")
+    rows = (
+        t.read(spark, "checkin_legacy").select(clean_imei, F.col("CO4").alias("id2"), F.col("mid").alias("id3"))
+        .unionByName(t.read(spark, "checkin_v5").select(clean_imei, F.col("CO4").alias("id2"), F.col("mid").alias("id3")))
+        .unionByName(t.read(spark, "checkin_open").select(clean_imei, F.col("imei2").alias("id2"), F.col("mid").alias("id3")))
+    )
+    return identities.link_device_identities(rows, ["id1", "id2", "id3"])
+
+
+def test_device_classifier(
+    spark: SparkSession,
+    tables: str,
+    start: str = FIRST_DAY,
+    last_training_day: str = "2024-03-20",
+    end: str = LAST_DAY,
+) -> DataFrame:
+    """Train a test-device model on days up to `last_training_day` and score
+    every IMEI device key seen on the later days."""
+    first_scored = (date.fromisoformat(last_training_day) + timedelta(days=1)).isoformat()
+    cleaned = analytics.stage(order_id_pair(cleaned_checkins(spark, tables, start, end)), "classifier")
+    model = classifier.train(cleaned.where(F.col("pt") <= F.lit(last_training_day)))
+    return classifier.score_devices(model, cleaned.where(F.col("pt") >= F.lit(first_scored)))
