@@ -106,6 +106,11 @@ def overwrite_partitions(
     (
         df.where(F.col("pt").isin(days))
         .select(*data_cols, "pt")
+        # Group rows by day before the write: adaptive execution packs small
+        # days into one task (one file per day) and splits a large day into
+        # tasks of the advisory partition size, so files are neither tiny
+        # nor unbounded.
+        .hint("rebalance", "pt")
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
