@@ -68,3 +68,20 @@ def dictionary_misses(spark: SparkSession, tables: str) -> DataFrame:
 def hot_identifier_report(spark: SparkSession, tables: str) -> DataFrame:
     """IMEI values shared by many devices."""
     return reports.hot_identifier_report(spark, tables)
+
+
+def reconcile_by_project(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Backfill a range, then compare new devices per day and project with the
+    baseline summary."""
+    wh = activations.new_warehouse(spark, "reconcile-project")
+    summary = activations.run_days(spark, tables, wh, start, end, seed_history=tables)
+    return reports.reconcile_by_project(summary, Tables(tables).read(spark, "baseline_summary"), start, end)
+
+
+def mid_reset_report(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """MIDs counted as new that are reset variants of MIDs already counted."""
+    from firstseen.plans import analytics
+
+    act = analytics.range_activity(spark, tables, start, end)
+    history = Tables(tables).read(spark, "mid_history").where(f"pt < '{start}'")
+    return reports.mid_reset_report(act.new_mid, history)

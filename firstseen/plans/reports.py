@@ -266,3 +266,44 @@ def hot_identifier_report(spark: SparkSession, tables: str | Tables, min_mids: i
         .where(F.col("distinct_mids") >= min_mids)
     )
 
+
+
+def reconcile_by_project(summary: DataFrame, baseline_summary: DataFrame, start: str, end: str) -> DataFrame:
+    """Per day and project: new devices by IMEI here and in the baseline
+    summary, and their difference, to locate where a day's totals part.
+    A project missing on one side counts 0 there."""
+    in_range = (F.col("pt") >= F.lit(start)) & (F.col("pt") <= F.lit(end))
+    keys = ["pt", *spec.PROJECT]
+    ours = summary.where(in_range).groupBy(*keys).agg(F.sum("imei_sum").alias("new_imei"))
+    base = baseline_summary.where(in_range).groupBy(*keys).agg(F.sum("imei_sum").alias("baseline_imei"))
+    cond = None
+    b = base.select(*[F.col(k).alias("__b_" + k) for k in keys], "baseline_imei")
+    for k in keys:
+        e = ours[k].eqNullSafe(b["__b_" + k])
+        cond = e if cond is None else cond & e
+    joined = ours.join(b, cond, "full")
+    out = joined.select(
+        *[F.coalesce(F.col(k), F.col("__b_" + k)).alias(k) for k in keys],
+        F.coalesce("new_imei", F.lit(0)).cast("long").alias("new_imei"),
+        F.coalesce("baseline_imei", F.lit(0)).cast("long").alias("baseline_imei"),
+    )
+    return out.withColumn("diff", F.col("new_imei") - F.col("baseline_imei"))
+
+
+def mid_reset_report(new_mid: DataFrame, mid_history: DataFrame) -> DataFrame:
+    """Per day and project: MIDs counted as new that are a reset variant
+    (`<mid>r`) of a MID already counted for the project, earlier in history
+    or on an earlier or the same day. Such keys inflate the MID count."""
+    base_of = F.regexp_extract("mid", "^(.+)r$", 1)
+    resets = new_mid.where(F.col("mid").endswith("r") & (F.length("mid") > 1)).select(
+        "pt", *spec.PROJECT, "mid", base_of.alias("base_mid")
+    )
+    counted = mid_history.select(*spec.PROJECT, "mid", F.col("pt").alias("counted_pt")).unionByName(
+        new_mid.select(*spec.PROJECT, "mid", F.col("pt").alias("counted_pt"))
+    )
+    c = counted.select(*[F.col(k).alias("__c_" + k) for k in spec.PROJECT], F.col("mid").alias("__c_mid"), "counted_pt")
+    cond = (resets["base_mid"] == c["__c_mid"]) & (c["counted_pt"] <= resets["pt"])
+    for k in spec.PROJECT:
+        cond = cond & (resets[k] == c["__c_" + k])
+    matched = resets.join(c, cond, "left_semi")
+    return matched.groupBy("pt", *spec.PROJECT).agg(F.count(F.lit(1)).alias("reset_mids"))
