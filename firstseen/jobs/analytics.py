@@ -12,7 +12,7 @@ from firstseen.functions import expressions as X
 from firstseen.operators.dedup import order_id_pair
 from firstseen.plans import analytics, classifier, identities
 from firstseen.plans.unify import cleaned_checkins
-from firstseen.sources.tables import Tables
+from firstseen.sources.tables import Tables, stage
 
 FIRST_DAY = "2024-03-01"
 LAST_DAY = "2024-03-30"
@@ -96,6 +96,6 @@ def test_device_classifier(
     """Train a test-device model on days up to `last_training_day` and score
     every IMEI device key seen on the later days."""
     first_scored = (date.fromisoformat(last_training_day) + timedelta(days=1)).isoformat()
-    cleaned = analytics.stage(order_id_pair(cleaned_checkins(spark, tables, start, end)), "classifier")
+    cleaned = stage(order_id_pair(cleaned_checkins(spark, tables, start, end)), "classifier")
     model = classifier.train(cleaned.where(F.col("pt") <= F.lit(last_training_day)))
     return classifier.score_devices(model, cleaned.where(F.col("pt") >= F.lit(first_scored)))

@@ -32,7 +32,7 @@ from firstseen import spec
 from firstseen.operators import dedup, metrics, schema_ops
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources import schemas
-from firstseen.sources.tables import Tables, as_tables, overwrite_partitions, read_partitioned
+from firstseen.sources.tables import Tables, as_tables, overwrite_partitions, read_partitioned, stage
 from firstseen.session import shared_work_dir
 
 CLEANED_DDL = (
@@ -126,15 +126,6 @@ def _history(
     return seeded.unionByName(own)
 
 
-def _stage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
-    """Write an intermediate result to the shared work folder and read it
-    back: it is computed once, and its lineage is cut so a lost executor
-    recomputes from the written files, not from the raw feeds."""
-    path = f"{shared_work_dir(spark)}/stage-{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def run_days(
     spark: SparkSession,
     tables: str | Tables,
@@ -166,7 +157,7 @@ def run_days(
 
     renamed_dims = [F.col(c).alias(spec.SUMMARY_RENAMES.get(c, c)) for c in spec.DIMENSIONS]
     new_mid = dedup.first_seen_by_mid(cleaned, _history(spark, warehouse, seed, "mid_history", start))
-    new_mid = _stage(new_mid.select("pt", "mid", *renamed_dims), spark, "new-mid")
+    new_mid = stage(new_mid.select("pt", "mid", *renamed_dims), "new-mid")
     warehouse.write_days(new_mid.select(*spec.PROJECT, "mid", "pt"), "mid_history", days)
 
     counts = metrics.count_new_devices(detail, new_mid, spec.SUMMARY_DIMENSIONS)
@@ -237,12 +228,17 @@ def run_to_date(
     target: str,
     seed_history: str | Tables | None = None,
     first_day: str | None = None,
+    days_per_pass: int = 1,
 ) -> DataFrame:
     """Catch the warehouse up to `target`: every day after the last finished
     one is computed in order, then reconciled, and only then recorded as
     finished. A stopped run resumes after the recorded day; a half-written
     day is recomputed and its outputs replaced. With no record yet, the run
     starts at `first_day`. Returns the summary rows of the days computed.
+
+    After a long outage, `days_per_pass > 1` computes up to that many
+    consecutive days in one pass (same results, see `run_days`); the record
+    then advances once per pass.
     """
     target = check_day(target)
     finished = read_progress(spark, warehouse)
@@ -253,10 +249,12 @@ def run_to_date(
     else:
         start = (date.fromisoformat(finished) + timedelta(days=1)).isoformat()
     todo = days_between(start, target)
-    for day in todo:
-        run_days(spark, tables, warehouse, day, day, seed_history)
-        reconcile_days(spark, tables, warehouse, day, day)
-        record_progress(spark, warehouse, day)
+    step = max(1, days_per_pass)
+    for i in range(0, len(todo), step):
+        chunk = todo[i : i + step]
+        run_days(spark, tables, warehouse, chunk[0], chunk[-1], seed_history)
+        reconcile_days(spark, tables, warehouse, chunk[0], chunk[-1])
+        record_progress(spark, warehouse, chunk[-1])
     if not todo:
         return warehouse.read(spark, "daily_summary").limit(0)
     return warehouse.read(spark, "daily_summary").where(F.col("pt").isin(todo))

@@ -9,7 +9,6 @@ history before the range holds it; keys with a null part new every day).
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +18,7 @@ from firstseen import spec
 from firstseen.functions import expressions as X
 from firstseen.operators import dedup
 from firstseen.plans.unify import cleaned_checkins
-from firstseen.session import shared_work_dir
-from firstseen.sources.tables import Tables, as_tables
+from firstseen.sources.tables import Tables, as_tables, stage
 
 
 @dataclass
@@ -33,15 +31,6 @@ class RangeActivity:
     imei_history: DataFrame
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write a result to the shared work folder and read it back, so it is
-    computed once and later plans start from files, not from the feeds."""
-    spark = df.sparkSession
-    path = f"{shared_work_dir(spark)}/stage-{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def range_activity(spark: SparkSession, tables: str | Tables, start: str, end: str) -> RangeActivity:
     """Cleaned check-ins of `start..end` and the rows first seen in it."""
     t = as_tables(tables)

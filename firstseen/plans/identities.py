@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstseen.plans.analytics import stage
+from firstseen.sources.tables import stage
 
 MAX_ROUNDS = 64
 

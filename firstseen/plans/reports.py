@@ -15,7 +15,6 @@ from firstseen.plans.unify import unify_feeds
 from firstseen.sources.tables import Tables, as_tables
 
 CHECKIN_TABLES = ["checkin_legacy", "checkin_v5", "checkin_open"]
-GENERATION_FEEDS = {3: spec.GEN3_FEEDS, 4: spec.GEN4_FEEDS, 5: spec.GEN5_FEEDS}
 
 
 def first_seen_index(imei_history: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ Parquet scan of a flat one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstseen.session import shared_work_dir
 from firstseen.sources import schemas
 
 PARQUET = "parquet"
@@ -131,3 +133,15 @@ def existing_days(spark: SparkSession, path: str, days: list[str], data_schema,
             return []
         raise
     return sorted(r["pt"] for r in rows)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write a result to the shared work folder and read it back.
+
+    The result is computed once however often later plans use it, and its
+    lineage is cut: a lost executor recomputes from the written files, not
+    from the raw feeds."""
+    spark = df.sparkSession
+    path = f"{shared_work_dir(spark)}/stage-{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
