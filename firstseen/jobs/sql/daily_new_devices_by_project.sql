@@ -27,7 +27,7 @@ rows AS (
 ),
 cleaned AS (
     SELECT oem, product, region, operator, mid, imei2,
-        CASE WHEN regexp_extract(imei, '^([/0-9a-zA-Z_:-]+)(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1) = ''
+        CASE WHEN coalesce(regexp_extract(imei, '^([/0-9a-zA-Z_:-]+)(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1), '') = ''
              THEN '0'
              ELSE regexp_extract(imei, '^([/0-9a-zA-Z_:-]+)(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1)
         END AS imei
