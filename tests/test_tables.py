@@ -45,3 +45,22 @@ def test_declared_schema_keeps_day_as_text(spark, data_dir):
     df = feeds.scan_daily_feed(spark, f"{data_dir}/sf0.001", "v4device", "2024-03-15")
     assert dict(df.dtypes)["pt"] == "string"
     assert dict(df.dtypes)["last_checktime"] == "bigint"
+
+
+def test_avro_feeds_and_partitions_round_trip(spark, data_dir):
+    from firstseen.sources.tables import AVRO, Tables
+
+    src = Tables(f"{data_dir}/sf0.001")
+    root = _fresh(spark)
+    legacy = src.read(spark, "checkin_legacy").where(F.col("pt").isin("2024-03-15", "2024-03-16"))
+    legacy.write.format(AVRO).save(f"{root}/checkin_legacy.avro")
+    avro = Tables(root, fmt=AVRO, suffix=".avro")
+    got = feeds.scan_daily_feed(spark, avro, "v4device", "2024-03-15")
+    expected = feeds.scan_daily_feed(spark, src, "v4device", "2024-03-15")
+    assert got.dtypes == expected.dtypes
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+    path = f"{root}/out"
+    overwrite_partitions(legacy.select("id", "pt"), path, ["2024-03-15", "2024-03-16"], fmt=AVRO)
+    back = read_partitioned(spark, path, "id long, pt string", fmt=AVRO)
+    assert back.count() == legacy.count()
