@@ -161,3 +161,28 @@ def test_test_device_share(act, model):
            (r["checkins"], r["test_checkins"], r["devices"], r["test_devices"])
            for r in analytics.test_device_share(act).collect()}
     assert got == expected
+
+
+def test_firmware_version_adoption(act, model):
+    devices = defaultdict(set)
+    totals = defaultdict(set)
+    for r in model["cleaned"]:
+        key = tuple(r[c] for c in spec.IMEI_KEY)
+        devices[(r["pt"], r["oem"], r["product"], r["origin_version"])].add(key)
+        totals[(r["pt"], r["oem"], r["product"])].add(key)
+    got = {(r["pt"], r["oem"], r["product"], r["origin_version"]): (r["devices"], round(r["share"], 9))
+           for r in analytics.firmware_version_adoption(act).collect()}
+    expected = {g: (len(keys), round(len(keys) / len(totals[g[:3]]), 9)) for g, keys in devices.items()}
+    assert got == expected
+
+
+def test_new_devices_by_country(act, model):
+    rows = analytics.new_devices_by_country(act).collect()
+    per_day = defaultdict(lambda: [0, 0])
+    for r in rows:
+        per_day[r["pt"]][0] += r["new_imei"]
+        per_day[r["pt"]][1] += r["new_mid"]
+    for day, keys in model["new_imei"].items():
+        assert per_day[day][0] == len(keys)
+    for day, keys in model["new_mid"].items():
+        assert per_day[day][1] == sum(1 for k in keys if k[-1] is not None)
