@@ -18,13 +18,15 @@ def act(spark, data_dir):
 
 
 @pytest.fixture(scope="module")
-def model(act):
+def model(act, spark, data_dir):
     """Day-by-day reference: new IMEI keys and new MID keys per day."""
     cleaned = [r.asDict() for r in act.cleaned.collect()]
     seen_imei = {tuple(r[k] for k in spec.IMEI_KEY) for r in act.imei_history.collect()}
     seen_imei = {k for k in seen_imei if None not in k}
     new_imei, new_mid = defaultdict(set), defaultdict(set)
-    seen_mid = set()
+    mid_history = spark.read.parquet(f"{data_dir}/sf0.01/mid_history.parquet").where(f"pt < '{START}'")
+    seen_mid = {tuple(r[k] for k in spec.MID_KEY) for r in mid_history.collect()}
+    seen_mid = {k for k in seen_mid if None not in k}
     by_day = defaultdict(list)
     for r in cleaned:
         by_day[r["pt"]].append(r)
