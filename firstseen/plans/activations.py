@@ -32,6 +32,7 @@ from firstseen import spec
 from firstseen.operators import dedup, metrics, schema_ops
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources import schemas
+from firstseen.sources.feeds import require_feeds
 from firstseen.sources.tables import Tables, as_tables, overwrite_partitions, read_partitioned, stage
 from firstseen.session import shared_work_dir
 
@@ -133,6 +134,7 @@ def run_days(
     start: str,
     end: str | None = None,
     seed_history: str | Tables | None = None,
+    check_feeds: bool = True,
 ) -> DataFrame:
     """Compute and write activations for every day of `start..end`.
 
@@ -147,7 +149,7 @@ def run_days(
     t = as_tables(tables)
     seed = as_tables(seed_history) if seed_history is not None else None
 
-    warehouse.write_days(cleaned_checkins(spark, t, start, end), "cleaned_checkins", days)
+    warehouse.write_days(cleaned_checkins(spark, t, start, end, check_feeds), "cleaned_checkins", days)
     cleaned = warehouse.read(spark, "cleaned_checkins").where(F.col("pt").isin(days))
 
     new_imei = dedup.first_seen_by_imei(cleaned, _history(spark, warehouse, seed, "imei_history", start))
@@ -249,10 +251,13 @@ def run_to_date(
     else:
         start = (date.fromisoformat(finished) + timedelta(days=1)).isoformat()
     todo = days_between(start, target)
+    if todo:
+        # One query checks every pending day's feeds before any day is written.
+        require_feeds(spark, as_tables(tables), [spec.GEN4_FEEDS, spec.GEN5_FEEDS, spec.GEN3_FEEDS], todo[0], todo[-1])
     step = max(1, days_per_pass)
     for i in range(0, len(todo), step):
         chunk = todo[i : i + step]
-        run_days(spark, tables, warehouse, chunk[0], chunk[-1], seed_history)
+        run_days(spark, tables, warehouse, chunk[0], chunk[-1], seed_history, check_feeds=False)
         reconcile_days(spark, tables, warehouse, chunk[0], chunk[-1])
         record_progress(spark, warehouse, chunk[-1])
     if not todo:
