@@ -19,7 +19,7 @@ def act(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def model(act, spark, data_dir):
-    """Day-by-day reference: new IMEI keys and new MID keys per day."""
+    """Day-by-day model: new IMEI keys and new MID keys per day."""
     cleaned = [r.asDict() for r in act.cleaned.collect()]
     seen_imei = {tuple(r[k] for k in spec.IMEI_KEY) for r in act.imei_history.collect()}
     seen_imei = {k for k in seen_imei if None not in k}

@@ -25,7 +25,7 @@ def test_overwrite_replaces_only_its_days_and_empty_clears(spark):
     overwrite_partitions(day2, path, ["2024-01-02"])
     overwrite_partitions(day2.limit(0), path, ["2024-01-02"])
     got = read_partitioned(spark, path, DDL)
-    assert dict(got.schema.fields[1].jsonValue()) ["type"] == "string"
+    assert dict(got.dtypes)["pt"] == "string"
     assert sorted(tuple(r) for r in got.collect()) == [(1, "2024-01-01"), (2, "2024-01-01")]
 
 
