@@ -20,6 +20,7 @@ stopped run never leaves a half-counted day behind: rerunning it replaces it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -76,10 +77,19 @@ DETAIL_DDL = _detail_ddl()
 
 @dataclass
 class Warehouse:
-    """Output tables of the job under one root folder (shared storage)."""
+    """Output tables of the job under one root folder (shared storage).
+
+    With `history_buckets`, the two history tables are catalog tables over
+    their folders, bucketed by the device key: the daily test against
+    history then reads history already partitioned by key and shuffles only
+    the day's candidate keys, instead of re-shuffling all history on every
+    run. The table definitions are (re)created over the folders as needed,
+    so the data stays in the warehouse folder whatever the catalog keeps.
+    """
 
     root: str
     fmt: str = "parquet"
+    history_buckets: int | None = None
     tables: dict = field(
         default_factory=lambda: {
             "cleaned_checkins": CLEANED_DDL,
@@ -94,16 +104,75 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _bucketed(self, name: str) -> bool:
+        return bool(self.history_buckets) and name in HISTORY_KEYS
+
+    def table_name(self, name: str) -> str:
+        """Catalog name of a bucketed history table of this warehouse."""
+        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
+        return f"firstseen_{digest}_{name}"
+
+    def _ensure_table(self, spark: SparkSession, name: str) -> str:
+        """Define the bucketed table over its folder if the catalog lacks it,
+        and register the day partitions already in the folder."""
+        table = self.table_name(name)
+        if not spark.catalog.tableExists(table):
+            keys = ", ".join(HISTORY_KEYS[name])
+            spark.sql(
+                f"CREATE TABLE {table} ({self.tables[name]}) USING {self.fmt} PARTITIONED BY (pt) "
+                f"CLUSTERED BY ({keys}) INTO {self.history_buckets} BUCKETS LOCATION '{self.path(name)}'"
+            )
+            try:
+                spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            except Exception as exc:
+                if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+                    raise
+        return table
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        if self._bucketed(name):
+            return spark.table(self._ensure_table(spark, name))
         return read_partitioned(spark, self.path(name), self.tables[name], self.fmt)
 
     def write_days(self, df: DataFrame, name: str, days: Sequence[str]) -> None:
-        overwrite_partitions(df, self.path(name), days, self.fmt)
-
-
-def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
+        if not self._bucketed(name):
+            overwrite_partitions(df, self.path(name), days, self.fmt)
+            return
+        spark = df.sparkSession
+        table = self._ensure_table(spark, name)
+        days = sorted(set(days))
+        cols = [c.split(" ")[0] for c in self.tables[name].split(", ")]
+        data_cols = [c for c in cols if c != "pt"]
+        present = spark.table(table).where(F.col("pt").isin(days)).select("pt").distinct().collect()
+        if present:
+            view = f"{table}_empty"
+            spark.createDataFrame([], df.select(*data_cols).schema).createOrReplaceTempView(view)
+            for r in present:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (pt = '{r['pt']}') "
+                    f"SELECT {', '.join(data_cols)} FROM {view}"
+                )
+        # Table inserts take the overwrite mode from the session, not from
+        # write options: switch to dynamic (replace only the days written)
+        # for this insert and restore the caller's setting.
+        mode_key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_key, None)
+        spark.conf.set(mode_key, "dynamic")
+        try:
+            df.where(F.col("pt").isin(days)).select(*cols).write.insertInto(table, overwrite=True)
+        finally:
+            if previous is None:
+                spark.conf.unset(mode_key)
+            else:
+                spark.conf.set(mode_key, previous)
+
+
+HISTORY_KEYS = {"imei_history": spec.IMEI_KEY, "mid_history": spec.MID_KEY}
+
+
+def new_warehouse(spark: SparkSession, name: str = "warehouse", history_buckets: int | None = None) -> Warehouse:
     """A fresh warehouse in the cluster's shared work folder."""
-    return Warehouse(f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    return Warehouse(f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}", history_buckets=history_buckets)
 
 
 def days_between(start: str, end: str) -> list[str]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstseen import spec
+from firstseen.operators import dedup
 from firstseen.plans import activations
 
 START, MID, END = "2024-03-13", "2024-03-14", "2024-03-16"
@@ -50,6 +51,35 @@ def test_one_pass_equals_day_by_day_with_resume(spark, tables):
     assert one.read(spark, "daily_summary").count() == range_rows
 
 
+def test_bucketed_history_gives_the_same_results(spark, tables):
+    plain = activations.new_warehouse(spark, "plain")
+    bucketed = activations.new_warehouse(spark, "bucketed", history_buckets=8)
+    for wh in (plain, bucketed):
+        activations.run_days(spark, tables, wh, START, MID, seed_history=tables)
+        activations.record_progress(spark, wh, MID)
+    a = _totals(activations.run_to_date(spark, tables, plain, END, seed_history=tables))
+    b = _totals(activations.run_to_date(spark, tables, bucketed, END, seed_history=tables))
+    assert a == b
+    assert _history(spark, plain, "imei_history") == _history(spark, bucketed, "imei_history")
+    assert _history(spark, plain, "mid_history") == _history(spark, bucketed, "mid_history")
+    # A rerun of a day replaces it in the bucketed table too.
+    activations.run_days(spark, tables, bucketed, END, END, seed_history=tables)
+    assert _history(spark, plain, "imei_history") == _history(spark, bucketed, "imei_history")
+    hist = bucketed.read(spark, "imei_history").where("pt < '2024-03-16'")
+    cleaned = bucketed.read(spark, "cleaned_checkins").where("pt = '2024-03-16'")
+    # History this small would be broadcast; disable that to see the plan
+    # used when history is large.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = dedup.first_seen_by_imei(cleaned, hist)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    at = [i for i, line in enumerate(lines) if "FileScan" in line and "imei_history" in line][0]
+    assert "Bucketed: true" in lines[at]
+    assert "SortMergeJoin" in plan and "Exchange" not in lines[at - 1]
+
+
 def test_malformed_target_is_rejected(spark, tables):
     wh = activations.new_warehouse(spark, "bad")
     for bad in ["", "2024-3-5", "2024-02-30", None]:
