@@ -85,3 +85,8 @@ def mid_reset_report(spark: SparkSession, tables: str, start: str = FIRST_DAY, e
     act = analytics.range_activity(spark, tables, start, end)
     history = Tables(tables).read(spark, "mid_history").where(f"pt < '{start}'")
     return reports.mid_reset_report(act.new_mid, history)
+
+
+def imei_slot_order_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Dual-SIM check-ins per table and day reporting the greater IMEI first."""
+    return reports.imei_slot_order_report(spark, tables)

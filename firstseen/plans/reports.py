@@ -306,3 +306,29 @@ def mid_reset_report(new_mid: DataFrame, mid_history: DataFrame) -> DataFrame:
         cond = cond & (resets[k] == c["__c_" + k])
     matched = resets.join(c, cond, "left_semi")
     return matched.groupBy("pt", *spec.PROJECT).agg(F.count(F.lit(1)).alias("reset_mids"))
+
+
+def imei_slot_order_report(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    """Per check-in table and day: dual-SIM check-ins (a valid IMEI and a
+    non-empty other IMEI that differ) and how many report the greater IMEI in
+    slot 1, i.e. in the order the job must undo before counting."""
+    t = as_tables(tables)
+    out = None
+    for name in CHECKIN_TABLES:
+        df = t.read(spark, name)
+        other = "CO4" if "CO4" in df.columns else "imei2"
+        part = slot_order_counts(df, other).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def slot_order_counts(df: DataFrame, other: str) -> DataFrame:
+    """Dual-SIM rows per day and those with the greater IMEI in slot 1."""
+    first = X.first_match_or_missing("imei", spec.RULES["imei"])
+    second = F.col(other)
+    dual = (first != F.lit(X.MISSING)) & second.isNotNull() & (second != F.lit("")) & (first != second)
+    rows = df.select("pt", dual.alias("dual"), (first > second).alias("swapped")).where("dual")
+    counts = rows.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("dual_sim_rows"), F.sum(F.col("swapped").cast("long")).alias("swapped_rows")
+    )
+    return counts.withColumn("swapped_share", F.col("swapped_rows") / F.col("dual_sim_rows"))

@@ -37,3 +37,18 @@ def test_mid_reset_report(spark):
     history = spark.createDataFrame([("o", "p", "r", "c", "m1", "2024-01-01")], f"{PROJ}, mid string, pt string")
     got = [tuple(r) for r in reports.mid_reset_report(new_mid, history).collect()]
     assert got == [("2024-01-02", "o", "p", "r", "c", 2)]
+
+
+def test_slot_order_counts(spark):
+    # Made-up check-ins: swapped pair, ordered pair, single SIM, invalid IMEI, equal ids.
+    rows = [
+        ("2024-01-01", "222", "111"),
+        ("2024-01-01", "111", "222"),
+        ("2024-01-01", "333", ""),
+        ("2024-01-01", "bad imei", "444"),
+        ("2024-01-01", "555", "555"),
+        ("2024-01-02", "9", "10"),
+    ]
+    df = spark.createDataFrame(rows, "pt string, imei string, CO4 string")
+    got = {r["pt"]: (r["dual_sim_rows"], r["swapped_rows"]) for r in reports.slot_order_counts(df, "CO4").collect()}
+    assert got == {"2024-01-01": (2, 1), "2024-01-02": (1, 1)}
