@@ -105,15 +105,15 @@ def overwrite_partitions(
     data_schema = df.select(*data_cols).schema
     for day in existing_days(spark, path, days, data_schema, fmt):
         spark.createDataFrame([], data_schema).write.format(fmt).mode("overwrite").save(f"{path}/pt={day}")
+    rows = df.where(F.col("pt").isin(days)).select(*data_cols, "pt")
+    if len(days) > 1:
+        # Rows of several days: group them by day before the write, or every
+        # task would write one small file per day. Adaptive execution packs
+        # small days into one task and splits a large day into tasks of the
+        # advisory partition size. A single day needs no extra shuffle.
+        rows = rows.hint("rebalance", "pt")
     (
-        df.where(F.col("pt").isin(days))
-        .select(*data_cols, "pt")
-        # Group rows by day before the write: adaptive execution packs small
-        # days into one task (one file per day) and splits a large day into
-        # tasks of the advisory partition size, so files are neither tiny
-        # nor unbounded.
-        .hint("rebalance", "pt")
-        .write.format(fmt)
+        rows.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pt")
