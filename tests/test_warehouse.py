@@ -85,3 +85,13 @@ def test_malformed_target_is_rejected(spark, tables):
     for bad in ["", "2024-3-5", "2024-02-30", None]:
         with pytest.raises(ValueError):
             activations.run_to_date(spark, tables, wh, bad, first_day=START)
+
+
+def test_recompute_from_day_keeps_earlier_days(spark, tables):
+    wh = activations.new_warehouse(spark, "recompute")
+    activations.run_days(spark, tables, wh, START, END, seed_history=tables)
+    summary_before = _totals(wh.read(spark, "daily_summary"))
+    history_before = _history(spark, wh, "imei_history")
+    activations.recompute_from_day(spark, tables, wh, "2024-03-15", END, seed_history=tables)
+    assert _totals(wh.read(spark, "daily_summary")) == summary_before
+    assert _history(spark, wh, "imei_history") == history_before
