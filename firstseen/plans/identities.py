@@ -11,8 +11,8 @@ iterative minimum-label propagation with pointer jumping:
 until no label changes. Each round is a few shuffles over the edge and label
 tables, written to the shared work folder so lineage never grows with the
 number of rounds. A node with a huge degree (a placeholder IMEI shared by
-many phones) only meets partial aggregation and skew-split joins, never a
-single task holding all its neighbours.
+many phones) makes one join key large; both sides of every join are written
+tables, so adaptive execution sees the size and splits that key over tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from firstseen.sources.tables import stage
 
-MAX_ROUNDS = 64
-
 
 def identifier_edges(rows: DataFrame, id_cols: list[str], excluded: tuple[str, ...] = ("", "0")) -> DataFrame:
     """Undirected edges (both directions) between the identifiers of each row,
@@ -39,18 +37,22 @@ def identifier_edges(rows: DataFrame, id_cols: list[str], excluded: tuple[str, .
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
     `edges` holds (a, b) in both directions, self-loops included for every
-    node. Returns (node, component)."""
+    node. Returns (node, component). Labels only ever fall, so the rounds end
+    by themselves."""
+    edges = stage(edges, "cc-edges")
     labels = stage(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")), "cc-labels")
     labels = stage(labels.select("node", F.least("node", "label").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         # Least label among neighbours.
         lab = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         spread = edges.join(lab, "a").groupBy(F.col("b").alias("node")).agg(F.min("la").alias("cand"))
-        merged = labels.join(spread, "node", "left").select("node", F.least("label", "cand").alias("label"))
+        merged = stage(
+            labels.join(spread, "node", "left").select("node", F.least("label", "cand").alias("label")), "cc-merged"
+        )
         # Pointer jumping: a node adopts its label's label.
         parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = merged.join(parent, "label", "left").select(
@@ -66,12 +68,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def link_device_identities(rows: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per identifier: its component (least identifier of the
     component, by code point) and the component's size."""
     comps = connected_components(identifier_edges(rows, id_cols))
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = stage(comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "cc-sizes")
     return comps.join(sizes, "component").select(F.col("node").alias("id_value"), "component", "component_size")
