@@ -166,7 +166,7 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pairs(True)
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def jaccard_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Jaccard similarity of the exact shingle sets of text pairs."""
     for batch in batches:
         for part in slices(batch, "text_a"):
@@ -210,7 +210,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         .join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id"))
         .drop("id")
     )
-    links = both.mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
+    links = both.mapInArrow(jaccard_of_pairs, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
     links = links.select("a", "b")
     turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
     ends = links.unionByName(turned)
