@@ -17,7 +17,7 @@ import xxhash
 
 SHINGLE_WORDS = 5
 # Words remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 # Bytes of text that one numpy pass handles, to bound a task's memory.
 BATCH_BYTES = 8 << 20
 
