@@ -165,7 +165,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings that edge anchors represent: two hashes and the place."""
+    """The strings that edge anchors represent: 96 bits of hashes and the place."""
     for batch in batches:
         ids, edges = batch.column("id").to_numpy(), batch.column("edges").to_pylist()
         for doc, text, own in zip(ids, text_bytes(batch.column("text")), edges, strict=True):
@@ -184,7 +184,7 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _batch(
                     "first second id pos",
                     whole[at].view(np.int64),
-                    other[at].view(np.int64),
+                    (other[at] >> U64(32)).astype(np.uint32).view(np.int32),
                     np.full(len(at), doc),
                     (at + start).astype(np.int32),
                 )
@@ -259,7 +259,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     edges = found.where(F.col("kind") == EDGE).groupBy("id").agg(F.collect_list("pos").alias("edges"))
     strings = (
         body.join(edges, "id")
-        .mapInArrow(_edge_strings, "first long, second long, id long, pos int")
+        .mapInArrow(_edge_strings, "first long, second int, id long, pos int")
         .repartition("first")
         .sortWithinPartitions("first", "second", "id", "pos")
         .mapInArrow(_later_strings, "id long, pos int")
