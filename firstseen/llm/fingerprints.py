@@ -24,7 +24,8 @@ from firstseen.llm.words import U64, shingles, slices, text_bytes
 HASHES = 64
 BAND = 4
 SIMILARITY = 0.8
-BLOCK_DOCS = 5000
+BLOCK_DOCS = 1000
+MOST_BLOCKS = 16_384  # beyond it blocks grow; they are read row by row
 NO_ID = -(1 << 63)
 
 _rng = np.random.default_rng(20240301)
@@ -101,7 +102,7 @@ def in_descending_blocks(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataF
     Only ids are looked at to place the borders; each text moves once."""
     ids = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
     span = ids.agg(F.min(F.when(F.col("id") != NO_ID, F.col("id"))), F.max("id"), F.count(F.lit(1))).first()
-    blocks = max(1, (span[2] or 0) // block_docs)
+    blocks = max(1, min(MOST_BLOCKS, (span[2] or 0) // block_docs))
     # Equal stretches of ids, negated so that blocks follow the order.
     width = max(1, -(-((span[1] or 0) - (span[0] or 0) + 1) // blocks))
     block = F.when(F.col("id") == NO_ID, F.lit(blocks)).otherwise(F.floor((F.lit(span[1] or 0) - F.col("id")) / width))
@@ -110,7 +111,7 @@ def in_descending_blocks(docs: DataFrame, block_docs: int = BLOCK_DOCS) -> DataF
     before = F.coalesce(F.lag("block").over(order), F.max("block").over(W.partitionBy()))
     heads = heads.select("head", before.alias("lender"))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    # One head a block: a few bytes for thousands of documents.
+    # One head a block, and there are MOST_BLOCKS at most.
     lent = rows.join(F.broadcast(heads), F.col("id") == F.col("head")).select("id", "text", F.col("lender").alias("block"), F.lit(True).alias("borrowed"))
     return rows.select("id", "text", block.alias("block"), F.lit(False).alias("borrowed")).unionByName(lent.dropDuplicates(["id", "block"]))
 

@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen.llm.samples import bounded_sample, held_out
-from firstseen.llm.words import REMEMBERED_WORDS, WordCodes, text_bytes
+from firstseen.llm.words import REMEMBERED_WORDS, text_bytes
 
 BUCKETS = 1 << 20  # terms are hashed to so many
 TERMS = 4096  # buckets that tell most about the label enter the model
@@ -35,11 +36,10 @@ class TermBuckets(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        bucket = self[word] = WordCodes.__missing__(_codes, word.lower().strip(PUNCTUATION)) % BUCKETS
+        bucket = self[word] = xxhash.xxh3_64_intdigest(word.lower().strip(PUNCTUATION)) % BUCKETS
         return bucket
 
 
-_codes = WordCodes()
 _buckets = TermBuckets()
 
 
