@@ -33,8 +33,7 @@ from firstseen import spec
 from firstseen.operators import dedup, metrics, schema_ops
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources import schemas
-from firstseen.sources.feeds import require_feeds
-from firstseen.sources.tables import Tables, as_tables, overwrite_partitions, read_partitioned, stage
+from firstseen.sources.tables import Tables, as_tables, note_days, overwrite_partitions, read_partitioned, stage
 from firstseen.session import shared_work_dir
 
 CLEANED_DDL = (
@@ -143,15 +142,7 @@ class Warehouse:
         days = sorted(set(days))
         cols = [c.split(" ")[0] for c in self.tables[name].split(", ")]
         data_cols = [c for c in cols if c != "pt"]
-        present = spark.table(table).where(F.col("pt").isin(days)).select("pt").distinct().collect()
-        if present:
-            view = f"{table}_empty"
-            spark.createDataFrame([], df.select(*data_cols).schema).createOrReplaceTempView(view)
-            for r in present:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION (pt = '{r['pt']}') "
-                    f"SELECT {', '.join(data_cols)} FROM {view}"
-                )
+        rows, written = note_days(df.where(F.col("pt").isin(days)).select(*cols))
         # Table inserts take the overwrite mode from the session, not from
         # write options: switch to dynamic (replace only the days written)
         # for this insert and restore the caller's setting.
@@ -159,12 +150,24 @@ class Warehouse:
         previous = spark.conf.get(mode_key, None)
         spark.conf.set(mode_key, "dynamic")
         try:
-            df.where(F.col("pt").isin(days)).select(*cols).write.insertInto(table, overwrite=True)
+            rows.write.insertInto(table, overwrite=True)
         finally:
             if previous is None:
                 spark.conf.unset(mode_key)
             else:
                 spark.conf.set(mode_key, previous)
+        # Days that got no rows are cleared afterwards, so a failed insert
+        # leaves the table as it was.
+        stale = sorted(set(days) - set(written.get["days"]))
+        present = spark.table(table).where(F.col("pt").isin(stale)).select("pt").distinct().collect()
+        if present:
+            view = f"{table}_empty"
+            spark.createDataFrame([], df.select(*data_cols).schema).createOrReplaceTempView(view)
+            for r in present:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (pt = '{r['pt']}') "
+                    f"SELECT {', '.join(data_cols)} FROM {view}"
+                )
 
 
 HISTORY_KEYS = {"imei_history": spec.IMEI_KEY, "mid_history": spec.MID_KEY}
@@ -320,13 +323,10 @@ def run_to_date(
     else:
         start = (date.fromisoformat(finished) + timedelta(days=1)).isoformat()
     todo = days_between(start, target)
-    if todo:
-        # One query checks every pending day's feeds before any day is written.
-        require_feeds(spark, as_tables(tables), [spec.GEN4_FEEDS, spec.GEN5_FEEDS, spec.GEN3_FEEDS], todo[0], todo[-1])
     step = max(1, days_per_pass)
     for i in range(0, len(todo), step):
         chunk = todo[i : i + step]
-        run_days(spark, tables, warehouse, chunk[0], chunk[-1], seed_history, check_feeds=False)
+        run_days(spark, tables, warehouse, chunk[0], chunk[-1], seed_history)
         reconcile_days(spark, tables, warehouse, chunk[0], chunk[-1])
         record_progress(spark, warehouse, chunk[-1])
     if not todo:
@@ -342,9 +342,23 @@ def recompute_from_day(
     end: str,
     seed_history: str | Tables | None = None,
 ) -> DataFrame:
-    """Recompute `day..end` after the feeds of `day` were corrected.
+    """Recompute `day..end`, and any later finished day, after the feeds of
+    `day` were corrected.
 
     First sightings ripple forward, so every later day is recomputed too, in
     one pass with history strictly before `day`; history of the recomputed
-    days is replaced, never appended, and earlier days are untouched."""
-    return run_days(spark, tables, warehouse, check_day(day), check_day(end), seed_history)
+    days is replaced, never appended, and earlier days are untouched. The
+    progress record goes back to the day before `day` first and advances only
+    after the days are reconciled, so `run_to_date` completes a stopped
+    recompute."""
+    day, end = check_day(day), check_day(end)
+    finished = read_progress(spark, warehouse)
+    if finished is not None:
+        end = max(end, finished)
+        before = (date.fromisoformat(day) - timedelta(days=1)).isoformat()
+        record_progress(spark, warehouse, min(before, finished))
+    summary = run_days(spark, tables, warehouse, day, end, seed_history)
+    reconcile_days(spark, tables, warehouse, day, end)
+    if finished is not None:
+        record_progress(spark, warehouse, end)
+    return summary

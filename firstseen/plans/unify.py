@@ -28,12 +28,12 @@ def unify_feeds(
     with their own region feed on the raw (imei, mid, ip) of the same day;
     check-ins without a region row are lost. The third-party feed carries its
     geography and joins nothing. The four results are stacked on the columns
-    they share, after each was cast to the common types.
+    they share, after each was cast to the common types. A generation without
+    a feed on a day adds no rows; a day without any device feed is an error.
     """
     t = as_tables(tables)
     if check_feeds:
-        # One query checks that every day has each generation's device feeds.
-        feeds.require_feeds(spark, t, [spec.GEN4_FEEDS, spec.GEN5_FEEDS, spec.GEN3_FEEDS], start, end)
+        feeds.require_feeds(spark, t, [[*spec.GEN4_FEEDS, *spec.GEN5_FEEDS, *spec.GEN3_FEEDS]], start, end)
     gen4 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN4_FEEDS, start, end, False))
     gen4 = enrich.join_device_region(gen4, feeds.load_region_feed(spark, t, spec.REGION_FEED[4], start, end))
     open_feed = schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end))

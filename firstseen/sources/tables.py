@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from firstseen.session import shared_work_dir
 from firstseen.sources import schemas
@@ -89,13 +90,13 @@ def overwrite_partitions(
     """Replace the given days of a `pt`-partitioned table and leave all other
     days alone; a day without rows in `df` ends up empty.
 
-    Days of the range that already hold rows are cleared first (an empty
-    write to each day's partition path), then `df` is written by one
-    dynamic-overwrite write, which replaces exactly the days it has rows for.
-    The listing of existing days reads only partition paths and file footers.
-    `df` is filtered to `days`, so no other day can be touched. If the job
-    stops between the two steps the days are empty, never mixed: rerunning
-    them restores them.
+    `df` is written first, by one dynamic-overwrite write that replaces exactly
+    the days it has rows for once all of them are there, so a failed write
+    leaves the table as it was and `df` may be computed from the days it
+    replaces. The write notes which days had rows; the others are then cleared
+    by an empty write to their partition paths. `df` is filtered to `days`, so
+    no other day can be touched. A run that stops between the two steps is
+    mended by running it again.
     """
     days = sorted(set(days))
     if not days:
@@ -103,9 +104,7 @@ def overwrite_partitions(
     spark = df.sparkSession
     data_cols = [c for c in df.columns if c != "pt"]
     data_schema = df.select(*data_cols).schema
-    for day in existing_days(spark, path, days, data_schema, fmt):
-        spark.createDataFrame([], data_schema).write.format(fmt).mode("overwrite").save(f"{path}/pt={day}")
-    rows = df.where(F.col("pt").isin(days)).select(*data_cols, "pt")
+    rows, written = note_days(df.where(F.col("pt").isin(days)).select(*data_cols, "pt"))
     if len(days) > 1:
         # Rows of several days: group them by day before the write, or every
         # task would write one small file per day. Adaptive execution packs
@@ -119,12 +118,22 @@ def overwrite_partitions(
         .partitionBy("pt")
         .save(path)
     )
+    stale = sorted(set(days) - set(written.get["days"]))
+    for day in existing_days(spark, path, stale, data_schema, fmt) if stale else []:
+        spark.createDataFrame([], data_schema).write.format(fmt).mode("overwrite").save(f"{path}/pt={day}")
+
+
+def note_days(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """`df`, and an observation whose `days` lists the days (`pt`) that a write
+    of it had rows for."""
+    written = Observation()
+    return df.observe(written, F.collect_set("pt").alias("days")), written
 
 
 def existing_days(spark: SparkSession, path: str, days: list[str], data_schema, fmt: str = PARQUET) -> list[str]:
     """Which of `days` hold rows in a `pt`-partitioned table (none if the
     table does not exist yet)."""
-    ddl_schema = data_schema.add("pt", "string")
+    ddl_schema = StructType([*data_schema.fields, StructField("pt", StringType())])
     try:
         table = spark.read.format(fmt).schema(ddl_schema).load(path)
         rows = table.where(F.col("pt").isin(days)).select("pt").distinct().collect()

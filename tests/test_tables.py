@@ -64,3 +64,21 @@ def test_avro_feeds_and_partitions_round_trip(spark, data_dir):
     overwrite_partitions(legacy.select("id", "pt"), path, ["2024-03-15", "2024-03-16"], fmt=AVRO)
     back = read_partitioned(spark, path, "id long, pt string", fmt=AVRO)
     assert back.count() == legacy.count()
+
+
+def test_day_survives_a_failed_write_and_a_rewrite_from_its_own_rows(spark):
+    path = f"{_fresh(spark)}/out"
+    days, ddl = ["2024-03-01", "2024-03-02"], "n long, pt string"
+    overwrite_partitions(spark.createDataFrame([(1, days[0]), (2, days[1])], ddl), path, days)
+
+    def rows():
+        return sorted(map(tuple, read_partitioned(spark, path, ddl).collect()))
+
+    failing = spark.range(100).select(F.assert_true(F.col("id") < 50).cast("long").alias("n"), F.lit(days[0]).alias("pt"))
+    with pytest.raises(Exception, match="id"):
+        overwrite_partitions(failing, path, days)
+    assert rows() == [(1, days[0]), (2, days[1])]
+
+    own = read_partitioned(spark, path, ddl)
+    overwrite_partitions(own.where("n = 1").withColumn("n", F.col("n") + 10), path, days)
+    assert rows() == [(11, days[0])]

@@ -95,3 +95,39 @@ def test_recompute_from_day_keeps_earlier_days(spark, tables):
     activations.recompute_from_day(spark, tables, wh, "2024-03-15", END, seed_history=tables)
     assert _totals(wh.read(spark, "daily_summary")) == summary_before
     assert _history(spark, wh, "imei_history") == history_before
+
+
+def test_stopped_recompute_is_completed_by_the_next_run(spark, tables, monkeypatch):
+    """One project's check-ins of the first day go missing in the corrected
+    feeds, so its devices count as new on later days."""
+    wh = activations.new_warehouse(spark, "stopped")
+    activations.run_days(spark, tables, wh, START, END, seed_history=tables)
+    activations.record_progress(spark, wh, END)
+    before = _totals(wh.read(spark, "daily_summary"))
+
+    project = wh.read(spark, "imei_history").where(F.col("pt") == START).groupBy("product").count().orderBy(F.desc("count"))
+    product = project.first()["product"]
+    whole = activations.cleaned_checkins
+
+    def corrected(*args, **kwargs):
+        return whole(*args, **kwargs).where((F.col("pt") != START) | ~F.col("product").eqNullSafe(F.lit(product)))
+
+    monkeypatch.setattr(activations, "cleaned_checkins", corrected)
+    write = activations.Warehouse.write_days
+
+    def stopping(self, df, name, days):
+        if name == "mid_history":
+            raise RuntimeError("stopped")
+        write(self, df, name, days)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(activations.Warehouse, "write_days", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            activations.recompute_from_day(spark, tables, wh, START, MID, seed_history=tables)
+    activations.run_to_date(spark, tables, wh, END, seed_history=tables)
+
+    fresh = activations.new_warehouse(spark, "uninterrupted")
+    activations.run_days(spark, tables, fresh, START, END, seed_history=tables)
+    after = _totals(wh.read(spark, "daily_summary"))
+    assert after == _totals(fresh.read(spark, "daily_summary")) != before
+    assert activations.read_progress(spark, wh) == END
