@@ -18,7 +18,7 @@ def bounded_sample(rows: DataFrame, key: str, most_rows: int, by: str | None = N
     """About `most_rows` rows (of each value of `by`) with the least hashes of
     `key`, without a sort: the share to keep follows from a count."""
     groups = [by] if by else []
-    share = rows.groupBy(*groups).agg((F.lit(float(most_rows)) / F.count(F.lit(1))).alias("share"))
+    share = rows.groupBy(*groups).agg((F.lit(float(most_rows)) / F.greatest(F.count(F.lit(1)), F.lit(1))).alias("share"))
     hashed = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(SCALE))
     joined = rows.join(share, by) if by else rows.join(share, F.lit(True))
     return joined.where(hashed < F.col("share") * SCALE).drop("share")
