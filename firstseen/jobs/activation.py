@@ -63,6 +63,11 @@ def project_history_keys(spark: SparkSession, tables: str, day: str = DAY) -> Da
     return schema_ops.project_history_keys(first_seen_by_imei(spark, tables, day), "imei")
 
 
+def activation_detail_layout(spark: SparkSession, tables: str, day: str = DAY) -> DataFrame:
+    """The activation-detail rows a day adds: one per device new by IMEI."""
+    return schema_ops.activation_detail_layout(first_seen_by_imei(spark, tables, day))
+
+
 def _open_dims(spark: SparkSession, tables: str, day: str) -> DataFrame:
     """Third-party check-ins of a day with the 24 dimension names."""
     return schema_ops.lowercase_columns(feeds.load_open_feed(spark, tables, day))
@@ -167,19 +172,19 @@ def recompute_from_day(
 
 def new_device_keys(
     spark: SparkSession, tables: str, start: str, end: str | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cleaned check-ins of a range and the rows new by IMEI and by MID, as
-    lazy plans (nothing is written), history taken before `start`."""
-    cleaned = cleaned_checkins(spark, tables, start, end)
-    new_imei = dedup.first_seen_by_imei(cleaned, _history(spark, tables, "imei_history", start))
-    new_mid = dedup.first_seen_by_mid(cleaned, _history(spark, tables, "mid_history", start))
-    return cleaned, new_imei, new_mid
+) -> tuple[DataFrame, DataFrame]:
+    """The keys and days new by IMEI and by MID in a range, as lazy plans
+    (nothing is written), history taken before `start`."""
+    cleaned = dedup.order_id_pair(cleaned_checkins(spark, tables, start, end))
+    new_imei = dedup.first_seen_keys(cleaned, _history(spark, tables, "imei_history", start), spec.IMEI_KEY)
+    new_mid = dedup.first_seen_keys(cleaned, _history(spark, tables, "mid_history", start), spec.MID_KEY)
+    return new_imei, new_mid
 
 
 def daily_new_devices_by_project(spark: SparkSession, tables: str, day: str = DAY) -> DataFrame:
     """Per project, the number of devices first seen on a day by IMEI key and
     by MID."""
-    _, new_imei, new_mid = new_device_keys(spark, tables, day)
+    new_imei, new_mid = new_device_keys(spark, tables, day)
     keys = ["pt", *spec.PROJECT]
     tagged = new_imei.select(*keys, F.lit(1).cast("long").alias("imei_sum"), F.lit(0).cast("long").alias("mid_sum"))
     tagged = tagged.unionByName(

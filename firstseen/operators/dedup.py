@@ -69,28 +69,44 @@ def order_id_pair(df: DataFrame, a: str = "imei", b: str = "imei2") -> DataFrame
     return df.withColumns({a: X.lesser_id(a, b), b: X.greater_id(a, b)})
 
 
+def _own_day(keys: Sequence[str]) -> Column:
+    """The day of a row whose key has a null part, else null. Grouping by it
+    beside the key keeps such a key apart on every day it appears."""
+    return F.when(X.any_null(list(keys)), F.col("pt"))
+
+
+def _exclude_all(df: DataFrame, history: DataFrame | Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    for part in [history] if isinstance(history, DataFrame) else history:
+        df = exclude_history(df, part, keys)
+    return df
+
+
 def first_seen(
     rows: DataFrame,
-    history: DataFrame,
+    history: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     order_by: Sequence[Column] | None = None,
 ) -> DataFrame:
     """Rows whose key was never seen before, one per key, over one or more days.
 
     `rows` carry a day column `pt`; `history` holds keys seen before the first
-    of those days. A key without nulls is new on the first day it appears
-    unless history holds it; a key with a null part can never match history
-    or an earlier day, so it is new on every day it appears (one row per day).
-    This equals running the day-by-day job in date order, each day's history
-    including the keys found new on earlier days.
+    of those days, in one table or several (several are matched one after the
+    other, so a bucketed one keeps its layout). A key without nulls is new on
+    the first day it appears unless history holds it; a key with a null part
+    can never match history or an earlier day, so it is new on every day it
+    appears (one row per day). This equals running the day-by-day job in date
+    order, each day's history including the keys found new on earlier days.
     """
-    keys = list(keys)
-    complete = ~X.any_null(keys)
-    order = list(order_by or [])
-    earliest = dedup_by_key(rows.where(complete), keys, [F.col("pt")] + order)
-    new_complete = exclude_history(earliest, history, keys)
-    new_partial = dedup_by_key(rows.where(~complete), keys + ["pt"], order)
-    return new_complete.unionByName(new_partial)
+    order = [F.col("pt"), *(order_by or [])]
+    earliest = dedup_by_key(rows.withColumn("__own_day", _own_day(keys)), [*keys, "__own_day"], order)
+    return _exclude_all(earliest.drop("__own_day"), history, keys)
+
+
+def first_seen_keys(rows: DataFrame, history: DataFrame | Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The keys and days (`pt`) of `first_seen`, for callers that need no other
+    column: an aggregation that reads only the key columns and the day."""
+    earliest = rows.groupBy(*keys, _own_day(keys).alias("__own_day")).agg(F.min("pt").alias("pt"))
+    return _exclude_all(earliest.drop("__own_day"), history, keys)
 
 
 def first_seen_by_imei(cleaned: DataFrame, imei_history: DataFrame) -> DataFrame:

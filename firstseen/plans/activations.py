@@ -188,15 +188,16 @@ def days_between(start: str, end: str) -> list[str]:
 
 def _history(
     spark: SparkSession, warehouse: Warehouse, seed: Tables | None, name: str, before: str
-) -> DataFrame:
-    """Keys seen before `before`: the seed history table (if any) and the
-    warehouse's own history. Only key columns are read."""
+) -> list[DataFrame]:
+    """Keys seen before `before`: the warehouse's own history and the seed
+    history table (if any). Only key columns are read. They stay apart, since a
+    union would lose the buckets of the warehouse's own table."""
     keys = spec.IMEI_KEY if name == "imei_history" else spec.MID_KEY
     own = warehouse.read(spark, name).where(F.col("pt") < F.lit(before)).select(*keys)
     if seed is None:
-        return own
+        return [own]
     seeded = seed.read(spark, name).where(F.col("pt") < F.lit(before)).select(*keys)
-    return seeded.unionByName(own)
+    return [own, seeded]
 
 
 def run_days(

@@ -1,9 +1,9 @@
 """Analytics over activations of a date range: trends, installed base,
 rankings, retention, adoption, test-device shares and approximate counts.
 
-All start from `RangeActivity`: the range's cleaned check-ins, written once
-to the shared work folder, and the rows new by IMEI and by MID with
-backfill semantics (each key new on its first day in the range unless
+All start from `RangeActivity`: the columns they need of the range's cleaned
+check-ins, written once to the shared work folder, and the keys new by IMEI and
+by MID with backfill semantics (each key new on its first day in the range unless
 history before the range holds it; keys with a null part new every day).
 """
 
@@ -21,6 +21,9 @@ from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources.tables import Tables, as_tables, stage
 
 
+ACTIVITY_COLUMNS = ["pt", *spec.PROJECT, "imei2", "mid", "country_en", "origin_version", "istest_device"]
+
+
 @dataclass
 class RangeActivity:
     start: str
@@ -29,17 +32,18 @@ class RangeActivity:
     new_imei: DataFrame
     new_mid: DataFrame
     imei_history: DataFrame
+    mid_history: DataFrame
 
 
 def range_activity(spark: SparkSession, tables: str | Tables, start: str, end: str) -> RangeActivity:
-    """Cleaned check-ins of `start..end` and the rows first seen in it."""
+    """Cleaned check-ins of `start..end` and the keys first seen in it."""
     t = as_tables(tables)
-    cleaned = stage(dedup.order_id_pair(cleaned_checkins(spark, t, start, end)), "cleaned")
+    cleaned = stage(dedup.order_id_pair(cleaned_checkins(spark, t, start, end)).select(*ACTIVITY_COLUMNS), "cleaned")
     imei_history = t.read(spark, "imei_history").where(F.col("pt") < F.lit(start))
     mid_history = t.read(spark, "mid_history").where(F.col("pt") < F.lit(start))
-    new_imei = dedup.first_seen(cleaned, imei_history, spec.IMEI_KEY)
-    new_mid = dedup.first_seen(cleaned, mid_history, spec.MID_KEY)
-    return RangeActivity(start, end, cleaned, new_imei, new_mid, imei_history)
+    new_imei = dedup.first_seen_keys(cleaned, imei_history, spec.IMEI_KEY)
+    new_mid = dedup.first_seen_keys(cleaned, mid_history, spec.MID_KEY)
+    return RangeActivity(start, end, cleaned, new_imei, new_mid, imei_history, mid_history)
 
 
 def daily_project_counts(act: RangeActivity) -> DataFrame:
@@ -55,12 +59,15 @@ def daily_project_counts(act: RangeActivity) -> DataFrame:
 
 def new_devices_by_country(act: RangeActivity) -> DataFrame:
     """New devices by IMEI and MID per day and country of the counted row."""
+    rows = act.cleaned.select("pt", *spec.PROJECT, "imei2", "mid", "country_en")
+    new_imei = dedup.first_seen(rows, act.imei_history, spec.IMEI_KEY)
+    new_mid = dedup.first_seen(rows, act.mid_history, spec.MID_KEY)
     zero = F.lit(0).cast("long")
-    tagged = act.new_imei.select(
+    tagged = new_imei.select(
         "pt", "country_en", F.col("imei2").isNotNull().cast("long").alias("new_imei"), zero.alias("new_mid")
     )
     tagged = tagged.unionByName(
-        act.new_mid.select("pt", "country_en", zero.alias("new_imei"), F.col("mid").isNotNull().cast("long").alias("new_mid"))
+        new_mid.select("pt", "country_en", zero.alias("new_imei"), F.col("mid").isNotNull().cast("long").alias("new_mid"))
     )
     return tagged.groupBy("pt", "country_en").agg(F.sum("new_imei").alias("new_imei"), F.sum("new_mid").alias("new_mid"))
 

@@ -1,6 +1,7 @@
 """Plan properties that matter at scale: no Python in the hot path, day
 filters reach the scans, lookups are broadcast, history is not."""
 
+from firstseen.jobs import activation
 from firstseen.operators import dedup
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources.tables import Tables
@@ -26,3 +27,9 @@ def test_history_scan_is_filtered_and_key_only(spark, data_dir):
     assert "WindowGroupLimit" in plan
     scan = [line for line in plan.splitlines() if "imei_history" in line][0]
     assert "ReadSchema: struct<oem:string,product:string,region:string,operator:string,imei2:string,pt:string>" in scan
+
+
+def test_counting_new_keys_reads_no_bulky_columns(spark, data_dir):
+    plan = _plan(activation.daily_new_devices_by_project(spark, f"{data_dir}/sf0.001"))
+    assert "imei" in plan and "Window" in plan
+    assert "devicesinfoExt" not in plan and "serial" not in plan
