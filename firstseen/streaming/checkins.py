@@ -5,10 +5,11 @@
   stopped query resumes without double counting; each micro-batch replaces
   the result table with the full, current counts.
 * `event_time_counts_stream`: check-ins per project in daily windows of their
-  own check-in time, with a watermark that drops rows arriving too late.
+  own check-in time, with a watermark that drops rows arriving too late;
+  `latest_window_counts` reads its result.
 
-Sources are file streams over the feed tables (a folder of files per table,
-or one folder of table files selected by name), read with declared schemas.
+Sources are file streams over the feed tables (`<root>/<name>.parquet`, a
+folder of files or one file), read with declared schemas.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ CHECKIN_TABLES = ["checkin_legacy", "checkin_v5", "checkin_open"]
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one table under `root`: either the folder `root/name`
-    or the file `root/name.parquet` selected by name from `root`."""
+    """A file stream of one table under `root`, a folder of files or one file."""
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # Spark's file stream takes a plain path for a folder; a pattern may also
+    # match one file.
+    return reader.parquet(f"{root}/{{{name}}}.parquet")
 
 
 def checkin_stream(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -75,10 +77,10 @@ def event_time_counts_stream(
     window: str = "1 day",
 ) -> StreamingQuery:
     """Start counting check-ins per project in windows of their own check
-    time. Rows more than `lateness` behind the latest check time seen are
-    dropped; a window is appended to `output` once the watermark passes it.
-    Each micro-batch writes its windows under its batch id, so a replayed
-    batch replaces its own output instead of adding to it."""
+    time. Rows whose window ended more than `lateness` before the latest check
+    time of earlier micro-batches are dropped. Each micro-batch writes the new
+    counts of the windows it changed under its batch id, so open windows can be
+    read too and a replayed batch replaces its own output."""
     secs = F.col("last_checktime").try_cast("double")
     events = (
         checkin_stream(spark, root, [*spec.PROJECT, "last_checktime"])
@@ -98,9 +100,24 @@ def event_time_counts_stream(
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return (
-        flat.writeStream.outputMode("append")
+        flat.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+WINDOW_COUNTS_DDL = (
+    "window_start timestamp, window_end timestamp, oem string, product string, region string, "
+    "operator string, checkins bigint, batch_id bigint"
+)
+
+
+def latest_window_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current count of every window and project written by
+    `event_time_counts_stream`, open windows included."""
+    written = spark.read.schema(WINDOW_COUNTS_DDL).parquet(output)
+    return written.groupBy("window_start", "window_end", *spec.PROJECT).agg(
+        F.max_by("checkins", "batch_id").alias("checkins")
+    )
