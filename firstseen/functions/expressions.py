@@ -77,11 +77,6 @@ def as_float32(c: str | Column) -> Column:
     return _col(c).try_cast("float")
 
 
-def as_int32(c: str | Column) -> Column:
-    """32-bit integer; text that is not a plain integer gives null."""
-    return _col(c).try_cast("int")
-
-
 def epoch_seconds_to_text(c: str | Column) -> Column:
     """Epoch seconds as `yyyy-MM-dd HH:mm:ss` in UTC, independent of the
     session time zone. Fractions of a second are cut; null stays null."""
@@ -123,12 +118,3 @@ def flag_label(c: str | Column) -> Column:
 def any_null(cols: Sequence[str]) -> Column:
     """True when any of the columns is null."""
     return F.greatest(*[F.col(c).isNull() for c in cols]) if len(cols) > 1 else F.col(cols[0]).isNull()
-
-
-def null_safe_equal(left, right, cols: Sequence[str]) -> Column:
-    """Column-by-column equality of two frames where null equals null."""
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond

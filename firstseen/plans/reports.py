@@ -74,10 +74,11 @@ def _decoded_names(columns: list[str]) -> set[str]:
 
 
 def feed_schema_drift(spark: SparkSession, tables: str | Tables, day: str) -> DataFrame:
-    """Which columns each table carries (after slot decoding) and whether
-    they survive into the unified table, exposing silent column loss."""
+    """Which columns each table's files carry (after slot decoding) and whether
+    they survive into the unified table, exposing silent column loss. A column
+    counts when any file of the table has it, declared or not."""
     t = as_tables(tables)
-    present = {name: _decoded_names(t.read(spark, name).columns) for name in [*CHECKIN_TABLES, "device_regions"]}
+    present = {name: _decoded_names(t.stored_columns(spark, name)) for name in [*CHECKIN_TABLES, "device_regions"]}
     survivors = {c.lower() for c in unify_feeds(spark, t, day, check_feeds=False).columns}
     names = sorted(set().union(*present.values()))
     rows = [

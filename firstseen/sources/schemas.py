@@ -7,8 +7,6 @@ stays text even where a directory layout would make Spark infer a date.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 PROJECT_DDL = "oem string, product string, region string, operator string"
 
 # Columns every device feed carries, in delivery order, before the spare slots.
@@ -90,8 +88,3 @@ TABLE_SCHEMAS = {
     "mid_history": MID_HISTORY,
     "baseline_summary": DAILY_SUMMARY,
 }
-
-
-def schema_of(name: str) -> StructType:
-    """Declared schema of an input table."""
-    return StructType.fromDDL(TABLE_SCHEMAS[name])

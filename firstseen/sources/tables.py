@@ -41,6 +41,10 @@ class Tables:
         ddl = schema or schemas.TABLE_SCHEMAS[name]
         return spark.read.format(self.fmt).schema(ddl).load(self.path(name))
 
+    def stored_columns(self, spark: SparkSession, name: str) -> list[str]:
+        """Column names found in the table's own files, whatever is declared."""
+        return spark.read.format(self.fmt).option("mergeSchema", True).load(self.path(name)).columns
+
     def __repr__(self) -> str:
         return f"Tables({self.root!r})"
 
