@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from firstseen import spec
 from firstseen.operators import dedup
 from firstseen.plans import activations
+from firstseen.sources.tables import Tables
 
 START, MID, END = "2024-03-13", "2024-03-14", "2024-03-16"
 
@@ -65,7 +66,7 @@ def test_bucketed_history_gives_the_same_results(spark, tables):
     # A rerun of a day replaces it in the bucketed table too.
     activations.run_days(spark, tables, bucketed, END, END, seed_history=tables)
     assert _history(spark, plain, "imei_history") == _history(spark, bucketed, "imei_history")
-    hist = bucketed.read(spark, "imei_history").where("pt < '2024-03-16'")
+    hist = activations._history(spark, bucketed, Tables(tables), "imei_history", "2024-03-16")
     cleaned = bucketed.read(spark, "cleaned_checkins").where("pt = '2024-03-16'")
     # History this small would be broadcast; disable that to see the plan
     # used when history is large.
@@ -75,7 +76,8 @@ def test_bucketed_history_gives_the_same_results(spark, tables):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     lines = plan.splitlines()
-    at = [i for i, line in enumerate(lines) if "FileScan" in line and "imei_history" in line][0]
+    # The warehouse's own history keeps its buckets beside the seed history.
+    at = [i for i, line in enumerate(lines) if "FileScan" in line and bucketed.table_name("imei_history") in line][0]
     assert "Bucketed: true" in lines[at]
     assert "SortMergeJoin" in plan and "Exchange" not in lines[at - 1]
 
