@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstseen.llm.row_ids import with_row_ids
 from firstseen.llm.words import U64, mix, text_bytes
 from firstseen.sources.tables import stage
 
@@ -39,7 +40,6 @@ REACH = LENGTH - GRAM  # from an anchor back to the first string it represents
 CHUNK = 1 << 20  # bytes hashed at once, whatever the length of a text
 BORDER = 255  # a byte that UTF-8 never has, between texts
 EMPTY = U64(np.iinfo(np.uint64).max)
-NO_ID = np.iinfo(np.int64).max
 
 OPEN, COPY, EDGE = 0, 1, 2
 
@@ -112,6 +112,13 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names.split())
 
 
+def _elsewhere(new: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    """Whether each row's place differs from the first of its run; `new` marks
+    where runs start. Equal rows have equal places and are no copies."""
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (doc != doc[head]) | (pos != pos[head])
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of a task's documents, settled as far as these documents allow."""
     for batch in batches:
@@ -126,7 +133,7 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         gram, around, doc, pos = (x[order] for x in (gram, around, doc, pos))
         new_gram = np.append(True, gram[1:] != gram[:-1])[: len(gram)]
         new = new_gram | np.append(True, around[1:] != around[:-1])[: len(gram)]
-        kind = np.where(new, OPEN, COPY).astype(np.int8)
+        kind = np.where(_elsewhere(new, doc, pos), COPY, OPEN).astype(np.int8)
         # Two surroundings prove to all that a gram has several; more are edges.
         number = np.cumsum(new)
         kind[new & (number - number[np.maximum.accumulate(np.where(new_gram, np.arange(len(new)), 0))] >= 2)] = EDGE
@@ -153,7 +160,7 @@ def _settle_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             continue
         starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         several = np.repeat(around[starts] != around[np.append(starts[1:], end) - 1], np.diff(np.append(starts, end)))
-        again = np.append(False, (part[1:] == part[:-1]) & (around[1:] == around[:-1]))
+        again = _elsewhere(np.append(True, (part[1:] != part[:-1]) | (around[1:] != around[:-1])), doc, pos)
         kind = np.where(kind != OPEN, kind, np.where(again, COPY, np.where(several, EDGE, OPEN))).astype(np.int8)
         told = kind != OPEN
         yield _batch("id pos kind", doc[told], pos[told], kind[told])
@@ -231,8 +238,8 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans.append([{"start": a, "end": b} for a, b in zip(*runs, strict=True)])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(map(len, text_bytes(batch.column("text"))), pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
-            ["id", "n_bytes", "removed", "kept"],
+            [batch.column("doc_id"), pa.array(map(len, text_bytes(batch.column("text"))), pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "removed", "kept"],
         )
 
 
@@ -242,13 +249,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Reads `doc_id` (a number) and `text`; other columns are ignored. Returns
     per row `doc_id`, `n_bytes`, `removed` (maximal runs of removed bytes,
     start and end) and `kept` (the other bytes). A null text is empty. Rows
-    without id come last in the order. Rows that share an id count as one
-    document: what is a repeat in one is cut from each, and equal rows are not
-    repeats of each other. An empty table gives none."""
-    body = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    without id, and further texts under a used id, are documents of their own
+    that come last in the order. Rows equal in id and text count as one
+    document and are not repeats of each other. An empty table gives none."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = with_row_ids(rows, equal_rows_share=True).withColumnRenamed("row_id", "id")
+    body = rows.select("id", "text")
     found = (
         body.mapInArrow(_find_anchors, "part long, around long, id long, pos int, kind byte")
         .repartition("part")
@@ -271,9 +277,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("copy"), place)).alias("copies"),
         F.collect_list(F.when(~F.col("copy"), place)).alias("strings"),
     )
-    schema = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    cut = body.join(cuts, "id", "left").mapInArrow(_cut_texts, schema)
-    return cut.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_bytes", "removed", "kept")
+    schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    return rows.join(cuts, "id", "left").mapInArrow(_cut_texts, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,5 +47,21 @@ def test_runs_equal_brute_force(spark):
         assert bytes(r.kept) == bytes(left + text_[end:]) and r.n_bytes == len(text_)
 
 
+def test_rows_that_share_an_id_keep_a_first_copy(spark):
+    rng = random.Random(7)
+    a, b, c, d = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c + b), (None, d), (None, c[:150] + d), (None, "short"), (3, d[:200])]
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = [(r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in remove_repeats(docs).collect()]
+        assert [k for i, _, k in got if i == 1] == [a, a]
+        assert (3, 200, d[:200]) in got and (None, 5, "short") in got
+        # Every passage is left exactly once over the other rows.
+        rest = "|".join(k for i, _, k in got if i != 1)
+        assert len(rest) == 1200 + 5 + len(got) - 3
+        for passage in (b, c[:100], c[-100:], d[:200], d[200:]):
+            assert rest.count(passage) == 1
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
