@@ -3,7 +3,8 @@ near copies, cut repeated passages, mix the sources, pack into sequences.
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; its result is
 written and read again before the next stage. All but the last return the
-columns of documents.
+columns of documents. Rows whose doc_id is missing or repeated are documents of
+their own in every stage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen.llm import mixing, near_copies, packing, repeats, toxicity
+from firstseen.llm.row_ids import with_row_ids
 from firstseen.sources.tables import stage
 
 
@@ -25,21 +27,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of least id in each class of near copies."""
-    classes = near_copies.near_copy_classes(docs)
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_ids(docs)
+    classes = near_copies.near_copy_classes(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(copies, "row_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; emptied ones go. Cuts may
     split a character, whose rest is dropped."""
-    cut = repeats.remove_repeats(docs)
+    rows = with_row_ids(docs)
+    cut = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
     changed = cut.where(F.size("removed") > 0).select(
-        "doc_id", F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left")
+        F.col("doc_id").alias("row_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left")
     )
     text = F.coalesce("left", "text")
     return (
-        docs.join(changed.dropDuplicates(["doc_id"]), "doc_id", "left")
+        rows.join(changed, "row_id", "left")
         .where(F.col("left").isNull() | (F.trim("left") != ""))
         .withColumn("text", text)
         .withColumn("n_chars", F.char_length("text").cast("long"))
@@ -50,9 +54,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it (a part counts as a whole);
     documents that it doesn't reach go."""
-    taken = mixing.words_taken(mixing.mix_sources(docs)).where("taken > 0")
-    times = taken.groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    return docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    rows = with_row_ids(docs)
+    taken = mixing.words_taken(mixing.mix_sources(rows.withColumn("doc_id", F.col("row_id")))).where("taken > 0")
+    times = taken.select(F.col("doc_id").alias("row_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return rows.join(times, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
