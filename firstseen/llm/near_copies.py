@@ -1,10 +1,11 @@
-"""Near copies of documents by probability MinHash over weighted shingles.
+"""Near copies of documents by probability MinHash over shingles.
 
 1. Equal texts are one node from the start (grouped by digest).
 2. Each text gets a sketch of 64 registers. Every five-word shingle arrives at
    a register again and again as a Poisson process whose rate is its weight;
    the register keeps the first arrival. Two texts agree in a register with
-   the probability Jaccard similarity of their weighted shingles. Arrivals
+   the probability Jaccard similarity of their weighted shingles. All weights
+   are equal, so that this is the similarity that defines a link. Arrivals
    later than the time by which all registers are almost surely filled are
    never drawn, so a long text costs little more than one draw per shingle.
 3. Texts that agree in all registers of a band share a bucket. Within a bucket
@@ -38,14 +39,14 @@ BUCKET_BLOCK = 1024
 EMPTY = np.iinfo(np.uint64).max
 
 
-def distinct_per_text(hashed: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes of each text, their text's number and their count."""
+def distinct_per_text(hashed: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each text and their text's number."""
     text = np.repeat(np.arange(len(per_text)), per_text)
     keys = mix(hashed + text.astype(U64) * U64(0x9E3779B97F4A7C15))
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return hashed[order[first]], text[order[first]], np.diff(np.append(first, len(keys)))
+    return hashed[order[first]], text[order[first]]
 
 
 def prob_minhash(elements: np.ndarray, text: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
@@ -73,10 +74,9 @@ def prob_minhash(elements: np.ndarray, text: np.ndarray, weights: np.ndarray, n_
 
 
 def sketch_texts(texts: list[bytes]) -> np.ndarray:
-    """Sketches of texts; a shingle that occurs c times weighs 1 + ln(c), so
-    repeated lines count, but not in proportion."""
-    elements, text, counts = distinct_per_text(*shingles(texts))
-    return prob_minhash(elements, text, 1 + np.log(counts), len(texts))
+    """Sketches of texts; a shingle weighs the same however often it occurs."""
+    elements, text = distinct_per_text(*shingles(texts))
+    return prob_minhash(elements, text, np.ones(len(elements)), len(texts))
 
 
 def sketches(docs: DataFrame) -> DataFrame:

@@ -41,6 +41,18 @@ def test_classes_equal_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == linked_classes(rows)
 
 
+def test_repeated_passages_do_not_hide_a_copy(spark):
+    rows = []
+    for k in range(12):
+        words = [f"w{k}-{i}" for i in range(94)]
+        passage = " ".join(words[:28])
+        plain = [*words, *(f"a{i}" for i in range(8))]
+        # Repeats bring four new shingles where one passage meets the next.
+        rows += [(2 * k, " ".join(plain)), (2 * k + 1, " ".join([passage] * 20 + words))]
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == linked_classes(rows) == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_registers_estimate_weighted_similarity():
     names = mix(np.arange(3000, dtype=U64))
     weights = 1 + np.arange(3000) % 3
