@@ -13,11 +13,16 @@
    forest) become candidates, so a bucket of n texts gives a small multiple of n pairs.
 4. Candidates are verified on the exact shingle sets, and verified links are
    joined to classes.
+5. Where a bucket still holds several classes, all pairs between them whose
+   sketches are alike are verified too, so no link between classes is left out.
+   Such a bucket is dealt out in blocks, each compared with each other block;
+   its largest class is only compared with the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +171,58 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pairs(True)
 
 
+def _pairs_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs of alike sketches of different classes within a cell, from rows
+    sorted by cell."""
+    rest = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+            rows = [*(batch.column(c).to_numpy() for c in ("cell", "node", "class")), sketch]
+            rest = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows, strict=True)]
+        if rest is None or not len(rest[0]):
+            continue
+        cell, node, own, sketch = rest
+        starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        bounds = starts if batch is not None else np.append(starts, len(cell))
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            classes, members = np.unique(own[start:end], return_counts=True)
+            # Of two classes, one is not the cell's largest.
+            for i in start + np.flatnonzero(own[start:end] != classes[np.argmax(members)]):
+                alike = np.count_nonzero(sketch[start:end] == sketch[i], axis=1) >= SKETCH_SIMILARITY * REGISTERS
+                other = node[start:end][alike & (own[start:end] != own[i])]
+                if len(other):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], ["a", "b"]
+                    )
+        rest = [x[bounds[-1] :] for x in rest]
+
+
+def pairs_between_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of texts (`a` < `b`) that share a bucket and have alike sketches,
+    but are in different classes. `texts` has `node`, `sketch` and `bands`;
+    `classes` has `node` and `component`, and other nodes are alone."""
+    members = texts.join(classes, "node", "left").select(
+        "node", "sketch", F.coalesce("component", "node").alias("class"), F.explode("bands").alias("band")
+    )
+    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"))
+    buckets = sizes.groupBy("band").agg(
+        F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("classes")
+    )
+    blocks = [F.ceil(n / BUCKET_BLOCK).cast("int") for n in (F.col("main.size"), F.col("total") - F.col("main.size"))]
+    mixed = buckets.where("classes > 1").select("band", F.col("main.class").alias("main"), blocks[0].alias("mains"), blocks[1].alias("others"))
+    # Blocks are numbered from 0, those of the largest class last.
+    is_main, deal = F.col("class") == F.col("main"), F.xxhash64("node")
+    block = F.when(is_main, F.col("others") + F.pmod(deal, F.col("mains"))).otherwise(F.pmod(deal, F.col("others")))
+    last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
+    cells = (
+        members.join(stage(mixed, "mixed-buckets"), "band")
+        .select("node", "sketch", "class", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("met"))
+        .select("node", "sketch", "class", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")).alias("cell"))
+    )
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_between, "a long, b long").distinct()
+
+
 def jaccard_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Jaccard similarity of the exact shingle sets of text pairs."""
     for batch in batches:
@@ -184,6 +241,25 @@ def jaccard_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
+def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (`a`, `b`) whose texts are similar enough."""
+    body = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    both = (
+        pairs.join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id"))
+        .drop("id")
+        .join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id"))
+        .drop("id")
+    )
+    links = both.mapInArrow(jaccard_of_pairs, "a long, b long, similarity double")
+    return links.where(F.col("similarity") >= similarity).select("a", "b")
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Links in both directions, and each end with itself."""
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return ends.unionByName(ends.select("a", F.col("a").alias("b"))).distinct()
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of equal and near-equal documents: `doc_id`, `class_id`.
 
@@ -200,22 +276,21 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         ),
         "texts",
     )
-    buckets = texts.where("node is not null").select("node", "sketch", F.explode("bands").alias("band"))
+    texts_with_id = texts.where("node is not null")
+    buckets = texts_with_id.select("node", "sketch", F.explode("bands").alias("band"))
     pairs = buckets.repartition("band").sortWithinPartitions("band", "node").mapInArrow(_bucket_pairs, "a long, b long")
     pairs = stage(pairs.distinct(), "near-pairs")
-    body = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    both = (
-        pairs.join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id"))
-        .drop("id")
-        .join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id"))
-        .drop("id")
-    )
-    links = both.mapInArrow(jaccard_of_pairs, "a long, b long, similarity double").where(F.col("similarity") >= similarity)
-    links = links.select("a", "b")
-    turned = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    ends = links.unionByName(turned)
-    loops = ends.select("a", F.col("a").alias("b"))
-    classes = connected_components(ends.unionByName(loops).distinct())
+    classes = connected_components(_both_ways(verified_links(pairs, docs, similarity)))
+    missing = stage(pairs_between_classes(texts_with_id, classes).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+    links = stage(verified_links(missing, docs, similarity), "near-links")
+    if not links.isEmpty():
+        for end in ("a", "b"):
+            links = links.join(classes.withColumnRenamed("node", end), end, "left")
+            links = links.withColumn(end, F.coalesce("component", end)).drop("component")
+        joined = connected_components(_both_ways(links)).select(F.col("node").alias("old"), F.col("component").alias("new"))
+        alone = joined.select(F.col("old").alias("node"), F.col("old").alias("component")).join(classes, "node", "left_anti")
+        classes = classes.unionByName(alone).join(joined, F.col("component") == F.col("old"), "left")
+        classes = classes.select("node", F.coalesce("new", "component").alias("component"))
     named = texts.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
 

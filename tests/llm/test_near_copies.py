@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from firstseen.llm.near_copies import REGISTERS, near_copy_classes, prob_minhash
+from firstseen.llm.near_copies import REGISTERS, near_copy_classes, pairs_between_classes, prob_minhash
 from firstseen.llm.words import U64, mix
 
 
@@ -73,6 +73,31 @@ def test_large_group_is_one_class(spark):
     assert found.where("class_id = 0").count() == 1500
 
 
+def test_pairs_between_classes_cover_large_buckets(spark):
+    rng = np.random.default_rng(2)
+    twins = rng.integers(0, 1 << 16, (1500, REGISTERS)).astype("<u2")
+    # One bucket: 1,500 sketches, their twins far behind, and a class of 1,200.
+    rows = [(i + k * 5000, twins[i].tobytes(), [7]) for k in range(2) for i in range(1500)]
+    rows += [(10000 + i, twins[0].tobytes(), [7]) for i in range(1200)]
+    texts = spark.createDataFrame(rows, "node long, sketch binary, bands array<long>")
+    classes = spark.createDataFrame([(10000 + i, 10000) for i in range(1200)], "node long, component long")
+    found = {(r.a, r.b) for r in pairs_between_classes(texts, classes).collect()}
+    assert found == {(i, i + 5000) for i in range(1500)} | {(i, 10000 + k) for i in (0, 5000) for k in range(1200)}
+
+
+def test_link_behind_refused_partners_is_found(spark):
+    rng = random.Random(0)
+    words = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(200):
+        copy = list(words)
+        for at in rng.sample(range(400), rng.randint(4, 7)):
+            copy[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == linked_classes(rows)
+
+
 def test_rows_without_id_and_empty_table(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (None, "other words"), (4, "a b c d e f")]
     found = near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
