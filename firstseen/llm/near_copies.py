@@ -10,11 +10,13 @@
    never drawn, so a long text costs little more than one draw per shingle.
 3. Texts that agree in all registers of a band share a bucket. Within a bucket
    the sketches' most similar pairs that connect it (a maximum spanning
-   forest) become candidates, so a bucket of n texts gives a small multiple of n pairs.
+   forest) become candidates, so a bucket of n texts gives a small multiple of n
+   pairs. A large bucket is dealt out in parts, differently for each band.
 4. Candidates are verified on the exact shingle sets, and verified links are
    joined to classes.
 5. Where a bucket still holds several classes, all pairs between them whose
    sketches are alike are verified too, so no link between classes is left out.
+   Each text's closest partners go first, as their links leave fewer classes.
    Such a bucket is dealt out in blocks, each compared with each other block;
    its largest class is only compared with the rest.
 """
@@ -41,6 +43,7 @@ BAND_REGISTERS = 4
 SKETCH_SIMILARITY = 0.6
 SURE_SIMILARITY = 0.95
 BUCKET_BLOCK = 1024
+CLOSEST = 8  # partners of a text in a cell that are verified before all others
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -136,28 +139,28 @@ def spanning_pairs(members: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
+def in_parts(buckets: DataFrame) -> DataFrame:
+    """Deal buckets of more than BUCKET_BLOCK rows out in parts of about that
+    size at most, each with a `band` of its own."""
+    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET_BLOCK)
+    large = stage(sizes.select("band", F.ceil(F.col("size") / BUCKET_BLOCK).alias("parts")), "large-buckets")
+    part = F.xxhash64("band", F.pmod(F.xxhash64("node", "band"), F.col("parts")))
+    return buckets.join(large, "band", "left").select("node", "sketch", F.when(F.col("parts").isNull(), F.col("band")).otherwise(part).alias("band"))
+
+
 def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by bucket. Long buckets are handled in
-    blocks; each block also holds members of the one before it."""
+    """Candidate pairs from rows sorted by bucket."""
     keys, nodes, found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, REGISTERS), np.uint16)
 
     def pairs(last: bool):
         nonlocal keys, nodes, found
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-        ends = np.append(starts[1:], len(keys))
-        out, rest = [], 0 if not len(keys) else int(starts[-1])
-        for start, end in zip(starts, ends, strict=True):
-            if end - start < 2:
-                continue
-            if end == len(keys) and not last and end - start < BUCKET_BLOCK:
-                break
-            for at in range(start, end, BUCKET_BLOCK // 2):
-                block = slice(at, min(end, at + BUCKET_BLOCK))
-                out += [(nodes[block][i], nodes[block][j]) for i, j in spanning_pairs(found[block])]
-                rest = max(rest, at) if end == len(keys) else rest
-                if at + BUCKET_BLOCK >= end:
-                    break
-        keys, nodes, found = keys[rest:], nodes[rest:], found[rest:]
+        bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(1, np.int64)
+        bounds = np.append(bounds, len(keys)) if last else bounds
+        out = []
+        for start, end in zip(bounds, bounds[1:], strict=False):
+            if end - start > 1:
+                out += [(nodes[start + i], nodes[start + j]) for i, j in spanning_pairs(found[start:end])]
+        keys, nodes, found = (x[bounds[-1] :] for x in (keys, nodes, found))
         ab = np.sort(np.array(out, np.int64).reshape(-1, 2), axis=1)
         ab = np.unique(ab[ab[:, 0] != ab[:, 1]], axis=0)
         return pa.RecordBatch.from_arrays([pa.array(ab[:, 0]), pa.array(ab[:, 1])], ["a", "b"])
@@ -171,9 +174,9 @@ def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pairs(True)
 
 
-def _pairs_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs of alike sketches of different classes within a cell, from rows
-    sorted by cell."""
+def _pairs_between(batches: Iterator[pa.RecordBatch], closest: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Pairs of alike sketches of different classes within a cell, from rows
+    sorted by cell: all, or those with a text's `closest` partners."""
     rest = None
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -189,8 +192,11 @@ def _pairs_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             classes, members = np.unique(own[start:end], return_counts=True)
             # Of two classes, one is not the cell's largest.
             for i in start + np.flatnonzero(own[start:end] != classes[np.argmax(members)]):
-                alike = np.count_nonzero(sketch[start:end] == sketch[i], axis=1) >= SKETCH_SIMILARITY * REGISTERS
-                other = node[start:end][alike & (own[start:end] != own[i])]
+                alike = np.count_nonzero(sketch[start:end] == sketch[i], axis=1)
+                found = np.flatnonzero((alike >= SKETCH_SIMILARITY * REGISTERS) & (own[start:end] != own[i]))
+                if closest:
+                    found = found[np.argsort(-alike[found], kind="stable")[:closest]]
+                other = node[start:end][found]
                 if len(other):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], ["a", "b"]
@@ -198,10 +204,11 @@ def _pairs_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rest = [x[bounds[-1] :] for x in rest]
 
 
-def pairs_between_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
+def pairs_between_classes(texts: DataFrame, classes: DataFrame, closest: int | None = None) -> DataFrame:
     """Pairs of texts (`a` < `b`) that share a bucket and have alike sketches,
     but are in different classes. `texts` has `node`, `sketch` and `bands`;
-    `classes` has `node` and `component`, and other nodes are alone."""
+    `classes` has `node` and `component`, and other nodes are alone. With
+    `closest`, only so many partners of a text in each cell."""
     members = texts.join(classes, "node", "left").select(
         "node", "sketch", F.coalesce("component", "node").alias("class"), F.explode("bands").alias("band")
     )
@@ -220,7 +227,8 @@ def pairs_between_classes(texts: DataFrame, classes: DataFrame) -> DataFrame:
         .select("node", "sketch", "class", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("met"))
         .select("node", "sketch", "class", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")).alias("cell"))
     )
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_between, "a long, b long").distinct()
+    cells = cells.repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(lambda batches: _pairs_between(batches, closest), "a long, b long").distinct()
 
 
 def jaccard_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,6 +268,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return ends.unionByName(ends.select("a", F.col("a").alias("b"))).distinct()
 
 
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes (`node`, `component`) after further links between their nodes or
+    nodes that were alone."""
+    for end in ("a", "b"):
+        links = links.join(classes.withColumnRenamed("node", end), end, "left")
+        links = links.withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(_both_ways(links)).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    alone = joined.select(F.col("old").alias("node"), F.col("old").alias("component")).join(classes, "node", "left_anti")
+    classes = classes.unionByName(alone).join(joined, F.col("component") == F.col("old"), "left")
+    return classes.select("node", F.coalesce("new", "component").alias("component"))
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of equal and near-equal documents: `doc_id`, `class_id`.
 
@@ -278,19 +298,15 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
     texts_with_id = texts.where("node is not null")
     buckets = texts_with_id.select("node", "sketch", F.explode("bands").alias("band"))
-    pairs = buckets.repartition("band").sortWithinPartitions("band", "node").mapInArrow(_bucket_pairs, "a long, b long")
+    pairs = in_parts(buckets).repartition("band").sortWithinPartitions("band", "node").mapInArrow(_bucket_pairs, "a long, b long")
     pairs = stage(pairs.distinct(), "near-pairs")
     classes = connected_components(_both_ways(verified_links(pairs, docs, similarity)))
-    missing = stage(pairs_between_classes(texts_with_id, classes).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-    links = stage(verified_links(missing, docs, similarity), "near-links")
-    if not links.isEmpty():
-        for end in ("a", "b"):
-            links = links.join(classes.withColumnRenamed("node", end), end, "left")
-            links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-        joined = connected_components(_both_ways(links)).select(F.col("node").alias("old"), F.col("component").alias("new"))
-        alone = joined.select(F.col("old").alias("node"), F.col("old").alias("component")).join(classes, "node", "left_anti")
-        classes = classes.unionByName(alone).join(joined, F.col("component") == F.col("old"), "left")
-        classes = classes.select("node", F.coalesce("new", "component").alias("component"))
+    for closest in (CLOSEST, None):
+        missing = stage(pairs_between_classes(texts_with_id, classes, closest).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
+        links = stage(verified_links(missing, docs, similarity), "near-links")
+        if not links.isEmpty():
+            classes = stage(joined_classes(classes, links), "near-classes")
+        pairs = pairs.unionByName(missing)
     named = texts.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
 

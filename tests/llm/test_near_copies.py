@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from firstseen.llm.near_copies import REGISTERS, near_copy_classes, pairs_between_classes, prob_minhash
+from firstseen.llm.near_copies import REGISTERS, in_parts, near_copy_classes, pairs_between_classes, prob_minhash
 from firstseen.llm.words import U64, mix
 
 
@@ -85,6 +85,13 @@ def test_pairs_between_classes_cover_large_buckets(spark):
     assert found == {(i, i + 5000) for i in range(1500)} | {(i, 10000 + k) for i in (0, 5000) for k in range(1200)}
 
 
+def test_large_buckets_are_dealt_out(spark):
+    rows = [(i, b"", 1) for i in range(5000)] + [(i, b"", 2) for i in range(900)]
+    parts = in_parts(spark.createDataFrame(rows, "node long, sketch binary, band long")).groupBy("band").count().collect()
+    sizes = sorted(r["count"] for r in parts)
+    assert len(sizes) == 6 and sum(sizes) == 5900 and sizes[-1] < 1200
+
+
 def test_link_behind_refused_partners_is_found(spark):
     rng = random.Random(0)
     words = [f"w{i}" for i in range(400)]
