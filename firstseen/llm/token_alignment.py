@@ -15,8 +15,8 @@ checked), so the distinct words of many texts are aligned once, as one long
 sequence, and texts are put together from their words.
 
 How often two ids are linked in the whole corpus is counted from the stored links.
-Tasks then get the most frequent pairs' counts as a table of bounded size; links
-of rarer pairs are looked up by a join.
+The most frequent pairs' counts are then broadcast, as a table of bounded size;
+links of rarer pairs are shuffled to their counts.
 """
 
 from __future__ import annotations
@@ -39,9 +39,10 @@ from firstseen.sources.tables import stage
 
 BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PIECE_STEPS = 64
-SLICE_BYTES = 16 << 20  # text whose distinct words are aligned at once
-RUN_CHARS = 1 << 16  # words handed to a tokenizer as one text
-HELD_PAIRS = 1 << 21  # pair counts sent to every task, 17 bytes each
+SLICE_BYTES = 3 << 20  # text whose distinct words are aligned at once
+RUN_CHARS = 1 << 15  # words handed to a tokenizer as one text
+SPELLED_WORDS = 1 << 13  # words whose groups are spelled at once
+HELD_PAIRS = 1 << 18  # pair counts sent to every executor, some 20 MB
 _BLANK = "\t-\r \x85\xa0  -     　"
 _GAP = re.compile(f"(?<=[^{_BLANK}])[ ](?=[^{_BLANK}])")  # one space between words
 _WORD_AND_SPACE = re.compile(f"[^{_BLANK}][ ]")
@@ -64,7 +65,7 @@ def merge_pieces(a: np.ndarray, b: np.ndarray, steps: int = PIECE_STEPS) -> tupl
         low, high = np.where(before, middle + 1, low), np.where(before | (low >= high), high, middle)
     i, j = low, diagonal - low
     a, b = np.append(a, a[-1] + 1), np.append(b, b[-1] + 1)  # ends that are never taken
-    at_a, at_b = np.empty((2, len(diagonal), steps), np.int64)
+    at_a, at_b = np.empty((2, len(diagonal), steps), np.int32)
     closes = np.empty((len(diagonal), steps), bool)
     for step in range(steps):
         from_a = a[i] <= b[j]
@@ -80,6 +81,7 @@ class Vocabularies:
     """Two tokenizers, the bytes of their tokens and the spelling of their ids."""
 
     def __init__(self, byte_level: str, pieces: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
@@ -125,18 +127,18 @@ class AlignedWords:
         order, a, b = [], [], []
         while runs:
             again = []
-            for start in range(0, len(runs), 16):
-                part = runs[start : start + 16]
+            for start in range(0, len(runs), 4):
+                part = runs[start : start + 4]
                 for run, ids in zip(part, vocabularies.encode([" ".join([words[k] for k in run]) for run in part]), strict=True):
                     if ids:
                         order += run
-                        a.append(np.array(ids[0], np.int64))
-                        b.append(np.array(ids[1], np.int64))
+                        a.append(np.array(ids[0], np.int32))
+                        b.append(np.array(ids[1], np.int32))
                     elif len(run) > 1:
                         again += [[k] for k in run]
             runs = again
         order = np.array(order, np.int64)
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+        a, b = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (a, b))
         a_ends, b_ends = np.cumsum(vocabularies.a_size[a]), np.cumsum(vocabularies.b_size[b])
         sizes = np.array([1 + len(words[k].encode()) for k in order], np.int64)
         word_of = functools.partial(np.searchsorted, np.cumsum(sizes))
@@ -147,7 +149,7 @@ class AlignedWords:
         self.n_a, self.n_b = count(order[word_of(a_ends)]), count(order[word_of(b_ends)])
         self.link_word = order[word_of(a_ends[in_a])]
         self.n_links = count(self.link_word)
-        self.link_pair = a[in_a] * len(vocabularies.b_bytes) + b[in_b]
+        self.link_pair = a[in_a].astype(np.int64) * len(vocabularies.b_bytes) + b[in_b]
         last = a_ends[in_a] == b_ends[in_b]
         self.n_groups = count(self.link_word[last])
         self.groups = self._spell_groups(vocabularies, a, b, in_a[last] + 1, in_b[last] + 1, order)
@@ -155,17 +157,20 @@ class AlignedWords:
     def _spell_groups(self, vocabularies: Vocabularies, a, b, a_until, b_until, order) -> list[bytes]:
         """Each word's groups as text; groups end before `a_until` and `b_until`."""
         # A group's ids of `a` come first, then those of `b`.
-        codes = np.empty(len(a) + len(b), np.int64)
+        codes = np.empty(len(a) + len(b), np.int32)
         group_a, group_b = (np.searchsorted(until, np.arange(len(x)), "right") for until, x in ((a_until, a), (b_until, b)))
         ends_a, ends_b = (np.isin(np.arange(1, len(x) + 1), until, assume_unique=True) for until, x in ((a_until, a), (b_until, b)))
         n_a, n_b = len(vocabularies.a_bytes), len(vocabularies.b_bytes)
         codes[np.arange(len(a)) + np.append(0, b_until)[group_a]] = a + n_a * ends_a
         codes[np.arange(len(b)) + a_until[group_b]] = 2 * n_a + b + n_b * ends_b
-        ends = np.cumsum((self.n_a + self.n_b)[order]).tolist()
+        ends = np.append(0, np.cumsum((self.n_a + self.n_b)[order]))
         texts = [b""] * len(self.n_a)
-        spelled = list(map(vocabularies.spelling.__getitem__, codes.tolist()))
-        for k, start, end in zip(order.tolist(), [0, *ends], ends, strict=False):
-            texts[k] = b"".join(spelled[start:end])[:-1]
+        for first in range(0, len(order), SPELLED_WORDS):
+            own = ends[first : first + SPELLED_WORDS + 1]
+            spelled = list(map(vocabularies.spelling.__getitem__, codes[own[0] : own[-1]].tolist()))
+            cuts = (own - own[0]).tolist()
+            for k, start, end in zip(order[first : first + SPELLED_WORDS].tolist(), cuts, cuts[1:], strict=False):
+                texts[k] = b"".join(spelled[start:end])[:-1]
         return texts
 
 
@@ -249,44 +254,24 @@ def score_links(aligned: DataFrame, n_second: int, held_pairs: int = HELD_PAIRS)
     `n_links`, `n_best` (links whose pair is the most frequent of its B id) and
     `count_sum` (the corpus-wide counts of the links' pairs, added up).
 
-    Every task gets the counts of the `held_pairs` most frequent pairs; links of
-    other pairs are joined with theirs."""
+    The counts of the `held_pairs` most frequent pairs are broadcast, so links of
+    these stay where they are; only links of other pairs are shuffled."""
     rows = stage(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned-texts")
     pairs = pair_counts(rows, n_second)
-    n_pairs = pairs.count()
-    held = pairs if n_pairs <= held_pairs else pairs.orderBy(F.desc("uses"), "pair").limit(held_pairs)
-    table = held.toArrow().sort_by("pair")
-    known = rows.sparkSession.sparkContext.broadcast([table.column(c).to_numpy() for c in ("pair", "uses", "best")])
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, uses, best = known.value
-        for batch in batches:
-            links = batch.column("links")
-            own, each = links.flatten().to_numpy(), links.value_lengths().to_numpy()
-            row = np.repeat(np.arange(len(each)), each)
-            at = np.minimum(np.searchsorted(pair, own), len(pair) - 1)
-            found = pair[at] == own if len(own) else np.zeros(0, bool)
-            rest = np.append(0, np.cumsum(np.bincount(row[~found], minlength=len(each)))).astype(np.int32)
-            n_best, count_sum = np.zeros((2, len(each)), np.int64)
-            np.add.at(n_best, row[found], best[at[found]])
-            np.add.at(count_sum, row[found], uses[at[found]])
-            rare = pa.ListArray.from_arrays(pa.array(rest), pa.array(own[~found]))
-            columns = [*(batch.column(c) for c in kept), *map(pa.array, (each.astype(np.int64), n_best, count_sum)), rare]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, *scores, "rare"])
-
-    kept, scores = [c for c in rows.columns if c != "links"], ["n_links", "n_best", "count_sum"]
-    fields = [*rows.drop("links").schema.fields, *(T.StructField(c, T.LongType()) for c in scores), T.StructField("rare", T.ArrayType(T.LongType()))]
-    scored = rows.mapInArrow(look_up, T.StructType(fields))
-    if n_pairs <= held_pairs:
-        return scored.drop("row", "rare")
-    scored = stage(scored, "scored-texts")
-    rare = scored.select("row", F.explode("rare").alias("pair")).join(pairs, "pair").groupBy("row")
-    more = rare.agg(F.sum(F.col("best").cast("long")).alias("more_best"), F.sum("uses").alias("more_uses"))
+    links = rows.select("row", F.explode("links").alias("pair"))
+    if pairs.count() <= held_pairs:
+        known = links.join(F.broadcast(pairs), "pair")
+    else:
+        held = stage(pairs.orderBy(F.desc("uses"), "pair").limit(held_pairs), "frequent-pairs")
+        rare = links.join(F.broadcast(held.select("pair")), "pair", "left_anti")
+        known = links.join(F.broadcast(held), "pair").unionByName(rare.join(pairs, "pair"))
+    scores = known.groupBy(F.col("row").alias("of")).agg(F.sum(F.col("best").cast("long")).alias("n_best"), F.sum("uses").alias("count_sum"))
     return (
-        scored.join(more, "row", "left")
-        .withColumn("n_best", F.col("n_best") + F.coalesce("more_best", F.lit(0)))
-        .withColumn("count_sum", F.col("count_sum") + F.coalesce("more_uses", F.lit(0)))
-        .drop("row", "rare", "more_best", "more_uses")
+        rows.withColumn("n_links", F.size("links").cast("long"))
+        .drop("links")
+        .join(scores, F.col("row") == F.col("of"), "left")
+        .drop("row", "of")
+        .fillna(0, ["n_best", "count_sum"])
     )
 
 
