@@ -17,7 +17,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STRETCH = re.compile("[ ](?=[^\t-\r \x85\xa0  -     　])")
 # Stretches of text remembered per Python worker (about 200 bytes each); beyond
 # it the memory starts afresh. Longer stretches are not remembered.
-REMEMBERED = 400_000
+REMEMBERED = 450_000
 REMEMBERED_CHARS = 64
-CORPUS_BYTES = 16 << 20
+CORPUS_BYTES = 6 << 20
+DECODED_ROWS = 500  # decoded at once
 BORDER = -1  # stands between words and pairs with nothing
+NEVER = 1 << 62  # rank of tokens that don't merge
+# Words' bytes that are merged at once, and places from which on numpy is faster.
+REPLAY_BYTES = 1 << 20
+TOGETHER = 32
 GONE = -2  # the place of a token that was merged into the one before
 
 
@@ -66,7 +71,7 @@ class Merges:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.width = max(ranks.values()) + 1
         self.length = {rank: len(token) for token, rank in ranks.items()}
         self.of_pair = {
@@ -75,68 +80,124 @@ class Merges:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
+        self.pairs = np.array(sorted(self.of_pair))
+        self.pair_ranks = np.array([self.of_pair[p] for p in self.pairs.tolist()])
 
-    def _first_index(self, tokens: np.ndarray) -> dict[int, list[int]]:
-        """Places of every ranked pair of neighbours, last place first."""
-        left, right = tokens[:-1], tokens[1:]
-        pairs = np.where((left >= 0) & (right >= 0), left * self.width + right, -1)
-        distinct, number = np.unique(pairs, return_inverse=True)
-        rank = np.array([self.of_pair.get(p, -1) for p in distinct.tolist()], np.int64)[number]
-        places = np.flatnonzero(rank >= 0)[::-1]
-        places = places[np.argsort(rank[places], kind="stable")]
-        found, starts = np.unique(rank[places], return_index=True)
-        return {r: part.tolist() for r, part in zip(found.tolist(), np.split(places, starts[1:]), strict=False)}
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens; NEVER where they don't merge."""
+        pairs = left.astype(np.int64) * self.width + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == pairs) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
 
     def replay(self, words: list[bytes]) -> list[bytes]:
         """Ids (little-endian 32-bit) of each word; no word may be empty."""
-        if not words:
-            return []
+        ids = []
+        start = size = 0
+        for end, word in enumerate(words, 1):
+            size += len(word)
+            if size > REPLAY_BYTES or end == len(words):
+                ids += _Replay(self, words[start:end]).run()
+                start, size = end, 0
+        return ids
+
+
+class _Replay:
+    """Words laid out one after another, and the places of their ranked pairs."""
+
+    def __init__(self, merges: Merges, words: list[bytes]):
+        self.merges = merges
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.cumsum(sizes + 1) - sizes  # a border before each word
-        laid = np.full(int(sizes.sum()) + len(words) + 1, BORDER)
-        inside = np.ones(len(laid), bool)
-        inside[starts - 1] = inside[-1] = False
-        laid[inside] = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        index = self._first_index(laid)
-        tokens, after, before = laid.tolist(), list(range(1, len(laid) + 1)), list(range(-1, len(laid) - 1))
-        of_pair, width = self.of_pair.get, self.width
-        due = list(index)
-        heapify(due)
-        while due:
-            rank = heappop(due)
-            places = index.pop(rank, None)
-            if places is None:
-                continue
-            places.sort(reverse=True)
-            length = self.length[rank]
-            while places:
-                at = places.pop()
-                second = after[at]
-                third, previous = after[second], before[at]
-                if third - at != length or tokens[at] == GONE:
-                    continue  # one of the two was merged since
-                tokens[at], tokens[second] = rank, GONE
-                after[at], before[third] = third, at
-                sooner = False
-                for place, one, other in ((previous, tokens[previous], rank), (at, rank, tokens[third])):
-                    new = of_pair(one * width + other) if one >= 0 and other >= 0 else None
-                    if new is not None:
-                        sooner = sooner or new < rank
-                        if new in index:
-                            index[new].append(place)
-                        else:
-                            index[new] = [place]
-                            heappush(due, new)
-                if sooner and places:
-                    # The word must apply an earlier merge before its next place.
-                    index[rank] = places
-                    heappush(due, rank)
-                    break
-        merged = np.array(tokens)
-        kept = np.cumsum(merged >= 0)
-        ids = merged[merged >= 0].astype("<u4").tobytes()
-        ends = (4 * kept[starts + sizes - 1]).tolist()
-        return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        self.starts = np.cumsum(sizes + 1) - sizes  # a border before each word
+        self.ends = self.starts + sizes
+        n = int(self.ends[-1]) + 1
+        self.tokens = np.full(n, BORDER, np.int32)
+        inside = np.ones(n, bool)
+        inside[self.starts - 1] = inside[-1] = False
+        self.tokens[inside] = merges.of_byte[np.frombuffer(b"".join(words), np.uint8)]
+        self.after, self.before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
+        self.index: dict[int, list[int]] = {}
+        self.due: list[int] = []
+        self._note(merges.ranks_of(self.tokens[:-1], self.tokens[1:]), np.arange(n - 1))
+
+    def _note(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        """Index the places of pairs under their ranks."""
+        found = np.flatnonzero(ranks != NEVER)
+        found = found[np.argsort(ranks[found], kind="stable")]
+        ranks, own = ranks[found], places[found].tolist()
+        cuts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1])[: len(ranks)])
+        bounds = cuts.tolist()
+        for rank, start, end in zip(ranks[cuts].tolist(), bounds, [*bounds[1:], len(own)], strict=False):
+            if rank in self.index:
+                self.index[rank] += own[start:end]
+            else:
+                self.index[rank] = own[start:end]
+                heappush(self.due, rank)
+
+    def run(self) -> list[bytes]:
+        while self.due:
+            rank = heappop(self.due)
+            places = self.index.pop(rank, None)
+            if places and len(places) >= TOGETHER:
+                places = self._merge_together(rank, np.sort(np.array(places)))
+            if places:
+                self._merge_in_turn(rank, places)
+        merged = np.append(0, np.cumsum(self.tokens >= 0))
+        ids = self.tokens[self.tokens >= 0].astype("<u4").tobytes()
+        return [ids[start:end] for start, end in zip((4 * merged[self.starts]).tolist(), (4 * merged[self.ends]).tolist(), strict=True)]
+
+    def _merge_together(self, rank: int, at: np.ndarray) -> list[int]:
+        """Merge at all places (rising) whose order can't matter; the others."""
+        tokens, after, before = self.tokens, self.after, self.before
+        second = after[at]
+        valid = (after[second] - at == self.merges.length[rank]) & (tokens[at] != GONE)
+        at, second = at[valid], second[valid]
+        third, previous = after[second], before[at]
+        merged = np.full(len(at), rank, np.int32)
+        left, right = self.merges.ranks_of(tokens[previous], merged), self.merges.ranks_of(merged, tokens[third])
+        # Words where places touch or an earlier merge becomes possible go in turn.
+        alone = np.minimum(left, right) > rank
+        near = at[1:] <= third[:-1]
+        alone[1:] &= ~near
+        alone[:-1] &= ~near
+        rest: list[int] = []
+        if not alone.all():
+            word = np.searchsorted(self.starts, at, "right")
+            alone = ~np.isin(word, word[~alone])
+            rest = at[~alone].tolist()
+            at, second, third, previous, left, right = (x[alone] for x in (at, second, third, previous, left, right))
+        tokens[at], tokens[second] = rank, GONE
+        after[at], before[third] = third, at
+        self._note(np.append(left, right), np.append(previous, at))
+        return rest
+
+    def _merge_in_turn(self, rank: int, places: list[int]) -> None:
+        """Merge place by place; stop where an earlier merge becomes possible."""
+        tokens, after, before = map(memoryview, (self.tokens, self.after, self.before))
+        of_pair, width, index = self.merges.of_pair.get, self.merges.width, self.index
+        length = self.merges.length[rank]
+        places.sort(reverse=True)
+        while places:
+            at = places.pop()
+            second = after[at]
+            if tokens[at] == GONE or after[second] - at != length:
+                continue  # one of the two was merged since
+            third, previous = after[second], before[at]
+            tokens[at], tokens[second] = rank, GONE
+            after[at], before[third] = third, at
+            sooner = False
+            for place, one, other in ((previous, tokens[previous], rank), (at, rank, tokens[third])):
+                new = of_pair(one * width + other) if one >= 0 and other >= 0 else None
+                if new is not None:
+                    sooner = sooner or new < rank
+                    if new in index:
+                        index[new].append(place)
+                    else:
+                        index[new] = [place]
+                        heappush(self.due, new)
+            if sooner and places:
+                index[rank] = places
+                heappush(self.due, rank)
+                return
 
 
 class BytePairEncoder:
@@ -222,8 +283,13 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled = token_bytes(ranks_path).__getitem__
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(spelled, ids.values.to_pylist())) for ids in batch.column("ids")]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                ids = part.column("ids")
+                tokens = list(map(spelled, ids.flatten().to_numpy().tolist()))
+                ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+                texts = [b"".join(tokens[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+                yield part.append_column("decoded", pa.array(texts, pa.binary(), mask=ids.is_null().to_numpy(zero_copy_only=False)))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
 

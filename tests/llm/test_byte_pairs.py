@@ -53,6 +53,8 @@ def test_missing_texts_and_ids(spark, ranks_path):
     got = sorted(((r.doc_id or 0, len(r.ids)) for r in encode_texts(docs, ranks_path).collect()))
     assert got == [(0, 2), (1, 0), (1, 0), (2, 2), (2, 2)]
     assert decode_ids(encode_texts(docs.limit(0), ranks_path), ranks_path).count() == 0
+    ids = spark.createDataFrame([([40],), (None,), ([],)], "ids array<int>")
+    assert [r.decoded for r in decode_ids(ids.coalesce(1), ranks_path).collect()][1:] == [None, b""]
 
 
 def test_documents_come_back_from_their_ids(spark, data_dir):
