@@ -11,6 +11,8 @@ does not grow with the number of distinct values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstseen import spec
+from firstseen.session import shared_work_dir
 
 FEATURE_COLUMNS = [
     "build_type",
@@ -53,7 +56,12 @@ def train(cleaned: DataFrame, num_features: int = 1 << 12, reg: float = 0.01) ->
     )
     hasher = FeatureHasher(inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=num_features)
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
-    return Pipeline(stages=[hasher, model]).fit(rows)
+    fitted = Pipeline(stages=[hasher, model]).fit(rows)
+    # A fitted model keeps its training summary, and with it the session, which
+    # can't be sent to tasks. A stored one is its coefficients alone.
+    path = f"{shared_work_dir(cleaned.sparkSession)}/test-device-model-{uuid.uuid4().hex[:12]}"
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def score_devices(model: PipelineModel, cleaned: DataFrame) -> DataFrame:

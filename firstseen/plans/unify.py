@@ -7,13 +7,19 @@ cleans in one pass: region rows are matched within their own day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstseen import spec
 from firstseen.operators import cleanse, enrich, schema_ops
 from firstseen.sources import feeds
+from firstseen.sources.deliveries import DeliveryFolders
 from firstseen.sources.tables import Tables, as_tables
 
+REGION = "__region_feed"  # the region feed that belongs to a check-in
+
 
 def unify_feeds(
     spark: SparkSession,
@@ -24,24 +30,34 @@ def unify_feeds(
 ) -> DataFrame:
     """All device check-ins of the days with their geography, on shared columns.
 
-    Generation 4 (four feeds), generation 5 and generation 3 are each joined
-    with their own region feed on the raw (imei, mid, ip) of the same day;
-    check-ins without a region row are lost. The third-party feed carries its
-    geography and joins nothing. The four results are stacked on the columns
-    they share, after each was cast to the common types. A generation without
-    a feed on a day adds no rows; a day without any device feed is an error.
+    Check-ins of generations 3, 4 and 5 are joined with their own generation's
+    region feed on the raw (imei, mid, ip) of the same day, all in one join;
+    those without a region row are lost. The third-party feed carries its
+    geography and joins nothing. Everything is stacked on the columns that all
+    feeds share, cast to common types first. A generation without a feed on a day
+    adds no rows; a day without any device feed is an error.
     """
     t = as_tables(tables)
     if check_feeds:
         feeds.require_feeds(spark, t, [[*spec.GEN4_FEEDS, *spec.GEN5_FEEDS, *spec.GEN3_FEEDS]], start, end)
-    gen4 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN4_FEEDS, start, end, False))
-    gen4 = enrich.join_device_region(gen4, feeds.load_region_feed(spark, t, spec.REGION_FEED[4], start, end))
-    open_feed = schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end))
-    gen5 = feeds.load_device_feeds(spark, t, spec.GEN5_FEEDS, start, end, False)
-    gen5 = enrich.join_device_region(gen5, feeds.load_region_feed(spark, t, spec.REGION_FEED[5], start, end))
-    gen3 = schema_ops.align_feed_generation(feeds.load_device_feeds(spark, t, spec.GEN3_FEEDS, start, end, False))
-    gen3 = enrich.join_device_region(gen3, feeds.load_region_feed(spark, t, spec.REGION_FEED[3], start, end))
-    return schema_ops.union_all_common([gen4, open_feed, gen5, gen3])
+    own_region = F.when(F.col("feed").isin(spec.GEN3_FEEDS), spec.REGION_FEED[3]).otherwise(spec.REGION_FEED[4])
+    legacy = feeds.scan_optional_feeds(spark, t, [*spec.GEN4_FEEDS, *spec.GEN3_FEEDS], start, end, check=False)
+    legacy = schema_ops.decode_device_columns(legacy.withColumn(REGION, own_region).drop("feed"))
+    gen5 = feeds.load_device_feeds(spark, t, spec.GEN5_FEEDS, start, end, False).withColumn(REGION, F.lit(spec.REGION_FEED[5]))
+    checkins = [schema_ops.coerce_types(schema_ops.align_feed_generation(legacy)), gen5]
+    located = enrich.join_device_region(
+        schema_ops.union_all_common(checkins), feeds.load_region_feeds(spark, t, REGION, start, end), [*spec.REGION_KEYS, REGION]
+    ).drop(REGION)
+    return schema_ops.union_common_columns(located, schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end)))
+
+
+def unify_deliveries(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
+    """`unify_feeds` over the delivery folders `<root>/<day>/<feed>` of `days`.
+
+    Absent feeds add no rows; a day without any check-in feed is an error."""
+    folders = DeliveryFolders(root, days)
+    folders.require_checkins(spark)
+    return unify_feeds(spark, folders, min(days), max(days), check_feeds=False)
 
 
 def clean_checkins(

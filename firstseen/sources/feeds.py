@@ -158,6 +158,18 @@ def load_region_feed(
     return dedup_by_key(df, ["pt", "imei", "ip", "mid"])
 
 
+def load_region_feeds(
+    spark: SparkSession, tables: str | Tables, feed_column: str, start: str, end: str | None = None
+) -> DataFrame:
+    """All generations' geography as `load_region_feed` gives each, in one scan;
+    `feed_column` names the feed a row came in and is part of its key."""
+    df = as_tables(tables).read(spark, "device_regions").where(day_filter(start, end))
+    df = df.where(F.col("feed").isin(list(spec.REGION_FEED.values())))
+    df = df.withColumnsRenamed({"ctiy_en": "city_en", "feed": feed_column})
+    df = schema_ops.drop_present(df, spec.REGION_DISCARDED)
+    return dedup_by_key(df, ["pt", feed_column, "imei", "ip", "mid"])
+
+
 def load_open_feed(spark: SparkSession, tables: str | Tables, start: str, end: str | None = None) -> DataFrame:
     """Third-party check-ins, which carry their geography, in the layout the
     other feeds reach after decoding: `plat` is `sim1_carrier`, `ctiy_en` is

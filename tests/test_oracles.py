@@ -6,9 +6,9 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from firstseen.jobs import activation, analytics, cleansing, feeds, oracles, reports
+from firstseen.jobs import activation, analytics, cleansing, devices, feeds, oracles, reports
 
-MODULES = [feeds, cleansing, activation, reports, analytics]
+MODULES = [feeds, cleansing, activation, reports, analytics, devices]
 
 
 def _job(name):
