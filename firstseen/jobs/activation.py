@@ -170,6 +170,15 @@ def recompute_from_day(
     return _ordered(activations.recompute_from_day(spark, tables, wh, day, end, seed_history=tables))
 
 
+def fill_last_seen_columns(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Backfill a range, then fill its stored details with each new device's most
+    recent check-in; returns the filled columns per device."""
+    wh = activations.new_warehouse(spark, "last-seen")
+    activations.run_days(spark, tables, wh, start, end, seed_history=tables)
+    detail = activations.fill_last_seen(spark, wh, start, end).where(~X.any_null(spec.IMEI_KEY))
+    return detail.select("pt", *spec.IMEI_KEY, *activations.LAST_SEEN_COLUMNS)
+
+
 def new_device_keys(
     spark: SparkSession, tables: str, start: str, end: str | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen import spec
+from firstseen.functions import expressions as X
 from firstseen.operators import dedup, metrics, schema_ops
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources import schemas
@@ -363,3 +364,40 @@ def recompute_from_day(
     if finished is not None:
         record_progress(spark, warehouse, end)
     return summary
+
+
+LAST_SEEN_COLUMNS = [c for c in spec.FILLER_COLUMNS if c.startswith("last_")]
+# The detail table has no column for the SIM's number.
+WITHOUT_SOURCE = ["last_sim"]
+
+
+def last_seen_values(cleaned: DataFrame) -> DataFrame:
+    """Per IMEI key without a null part: `seen`, the last_ columns as its latest
+    check-in fills them (the greatest check time; no time counts as earliest)."""
+    ordered = dedup.order_id_pair(cleaned).where(~X.any_null(spec.IMEI_KEY))
+    latest = F.struct(F.col("last_checktime").alias("time"), dedup.row_fingerprint(ordered).alias("tie"))
+    rows = schema_ops.activation_detail_layout(ordered.withColumn("latest", latest))
+    source = {c: c.removeprefix("last_") for c in LAST_SEEN_COLUMNS} | {"last_time": "last_checktime"}
+    values = [F.lit("0").alias(c) if c in WITHOUT_SOURCE else F.col(source[c]).alias(c) for c in LAST_SEEN_COLUMNS]
+    return rows.groupBy(*spec.IMEI_KEY).agg(F.max_by(F.struct(*values), "latest").alias("seen"))
+
+
+def fill_last_seen(spark: SparkSession, warehouse: Warehouse, start: str, end: str) -> DataFrame:
+    """Fill the last_ columns of the range's stored activation details from each
+    device's latest check-in of the range, and return the details as stored.
+
+    Only these columns change, and only in rows whose key has no null part. The
+    filled rows are complete before they replace the stored days, and filling
+    again gives the same, so a stopped run is mended by running it again."""
+    days = days_between(start, end)
+    in_range = F.col("pt").isin(days)
+    latest = last_seen_values(warehouse.read(spark, "cleaned_checkins").where(in_range))
+    detail = warehouse.read(spark, "activation_detail").where(in_range)
+    filled = detail.join(latest, spec.IMEI_KEY, "left").select(
+        *[
+            F.when(F.col("seen").isNull(), F.col(c)).otherwise(F.col(f"seen.{c}")).alias(c) if c in LAST_SEEN_COLUMNS else F.col(c)
+            for c in detail.columns
+        ]
+    )
+    warehouse.write_days(stage(filled, "filled-details"), "activation_detail", days)
+    return warehouse.read(spark, "activation_detail").where(in_range)
