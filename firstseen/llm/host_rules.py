@@ -3,9 +3,10 @@
 A rule that fails on many of a host's documents says more about the host than
 about one document, but a host with few documents may fail by chance. Each
 rule's failure rate is therefore shrunk towards the rate of all hosts: a beta
-prior fitted to the hosts' rates by its first two moments is added to the
-host's own counts. Hosts whose shrunk rate exceeds the limit for any rule are
-rejected, and that verdict is joined back to their documents.
+prior is added to the host's own counts, fitted to the hosts' rates by their first
+two moments less the spread that small samples have by chance. Hosts whose shrunk
+rate exceeds the limit for any rule are rejected, and that verdict is joined back
+to their documents.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BLANKS = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MOST_FAILURES = 0.5
+# The prior counts as two documents at least, so that no single page condemns its host.
+LEAST_PRIOR = 2.0
 
 # Rules over the measures; a document fails where the condition holds.
 RULES: dict[str, str] = {
@@ -94,14 +97,16 @@ def host_verdicts(measured: DataFrame, host: str, most_failures: float = MOST_FA
     (`<rule>_rate`) and `host_kept`. A null host is a host of its own."""
     fails = [F.avg(F.expr(rule).cast("double")).alias(name) for name, rule in RULES.items()]
     hosts = measured.groupBy(host).agg(F.count(F.lit(1)).alias("host_docs"), *fails)
-    prior = hosts.agg(
-        *[f(name).alias(f"{name}_{part}") for name in RULES for part, f in (("mean", F.avg), ("var", F.var_pop))]
-    )
+    moments = [f(name).alias(f"{name}_{part}") for name in RULES for part, f in (("mean", F.avg), ("var", F.var_pop))]
+    prior = hosts.agg(F.avg(1 / F.col("host_docs")).alias("chance"), *moments)
     out = hosts.join(prior, F.lit(True), "left")
     for name in RULES:
         mean, var = F.col(f"{name}_mean"), F.col(f"{name}_var")
+        # Share of the spread that lies between hosts and not in small samples;
+        # none if hosts of one document leave it open.
+        own = F.coalesce(F.try_divide(F.try_divide(var, mean * (1 - mean)) - F.col("chance"), 1 - F.col("chance")), F.lit(0.0))
         # Pseudo-documents of the prior; hosts that all agree share one rate.
-        weight = F.when(var > 0, F.greatest(mean * (1 - mean) / var - 1, F.lit(0.0))).otherwise(F.lit(1e9))
+        weight = F.when(own > 1e-9, F.greatest(1 / own - 1, F.lit(LEAST_PRIOR))).otherwise(F.lit(1e9))
         out = out.withColumn(f"{name}_rate", (F.col(name) * F.col("host_docs") + mean * weight) / (F.col("host_docs") + weight))
     rates = [F.col(f"{name}_rate") for name in RULES]
     return out.select(host, "host_docs", *rates, (F.greatest(*rates) <= most_failures).alias("host_kept"))
@@ -114,7 +119,7 @@ def judge_documents(docs: DataFrame, host: str = "source", most_failures: float
     Returns one row per input row (repeated ones too); an empty table gives
     none. `kept` is false if the document fails the base rule, else the host's
     verdict."""
-    measured = stage(measure_texts(docs.withColumnRenamed(host, "host"), ("doc_id", "host")), "text-measures")
+    measured = stage(measure_texts(docs.select("doc_id", "text", F.col(host).alias("host")), ("doc_id", "host")), "text-measures")
     hosts = host_verdicts(measured, "host", most_failures).withColumnRenamed("host", "judged")
     failed = F.expr(RULES["base"])
     return (

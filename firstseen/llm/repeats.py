@@ -26,11 +26,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from firstseen.llm.row_ids import with_row_ids
+from firstseen.llm.row_ids import ROW_ID, with_row_ids
 from firstseen.llm.words import U64, mix, text_bytes
 from firstseen.sources.tables import stage
 
@@ -253,7 +255,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     that come last in the order. Rows equal in id and text count as one
     document and are not repeats of each other. An empty table gives none."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = with_row_ids(rows, equal_rows_share=True).withColumnRenamed("row_id", "id")
+    rows = with_row_ids(rows, equal_rows_share=True).withColumnRenamed(ROW_ID, "id")
     body = rows.select("id", "text")
     found = (
         body.mapInArrow(_find_anchors, "part long, around long, id long, pos int, kind byte")
@@ -281,6 +283,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return rows.join(cuts, "id", "left").mapInArrow(_cut_texts, schema)
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text of kept bytes, without the halves of characters that a cut split."""
+    return kept.map(lambda x: bytes(x).decode(errors="ignore"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages takes from and leaves of each document."""
     cut = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -31,9 +31,11 @@ def id_blocks(content: bytes, id_type: str, packed: bool, block_ids: int = BLOCK
         return
     reader, rest = zlib.decompressobj(wbits=31), content
     held = b""
-    while rest and not reader.eof:
+    while rest:
         held += reader.decompress(rest, size - len(held))
         rest = reader.unconsumed_tail
+        if reader.eof:  # a file may hold several gzip members
+            rest, reader = reader.unused_data, zlib.decompressobj(wbits=31)
         if len(held) == size:
             yield np.frombuffer(held, id_type)
             held = b""
@@ -76,7 +78,7 @@ def stitch_blocks(blocks: DataFrame) -> DataFrame:
     placed = placed.withColumn(
         "ends",
         F.when(
-            last & (F.col("ids") > 0) & (F.coalesce(F.element_at("ends", -1), F.lit(-1)) != F.col("ids") - 1),
+            last & (F.col("ids") > 0) & (F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(-1)) != F.col("ids") - 1),
             F.array_append("ends", F.col("ids") - 1),
         ).otherwise(F.col("ends")),
     )

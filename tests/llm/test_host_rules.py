@@ -47,3 +47,26 @@ def test_bad_host_loses_its_documents_and_small_hosts_get_the_benefit_of_doubt(s
 
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_one_page_hosts_are_not_rejected_for_one_failure(spark):
+    good = "plain words that differ from each other in every place of this text {}"
+    rows = [(i, "too short" if i % 20 == 0 else good.format(i), f"h{i}", "clash") for i in range(600)]
+    rows += [(1000 + i, "too short", "bad", "clash") for i in range(200)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, host string")).collect()
+    assert {r.host_kept for r in judged if r.host != "bad"} == {True} and {r.host_kept for r in judged if r.host == "bad"} == {False}
+    only_small = spark.createDataFrame(rows[:600], "doc_id long, text string, source string, host string")
+    rates = {r.base_rate for r in judge_documents(only_small).collect()}
+    assert all(abs(x - 0.05) < 1e-6 for x in rates)
+
+
+def test_rates_equal_a_plain_version(spark):
+    good = "plain words that differ from each other in every place of this text"
+    fails = {"a": (3, 40), "b": (30, 60), "c": (1, 2), "d": (0, 25), "e": (5, 5)}
+    rows = [(0, "short" if i < bad else good, host) for host, (bad, n) in fails.items() for i in range(n)]
+    got = {r.host: r.base_rate for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    rates = [bad / n for bad, n in fails.values()]
+    mean, chance = sum(rates) / 5, sum(1 / n for _, n in fails.values()) / 5
+    spread = sum((x - mean) ** 2 for x in rates) / 5 / (mean * (1 - mean))
+    weight = max((1 - chance) / (spread - chance) - 1, 2)
+    assert all(abs(got[h] - (bad + mean * weight) / (n + weight)) < 1e-9 for h, (bad, n) in fails.items())

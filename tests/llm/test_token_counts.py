@@ -26,3 +26,14 @@ def test_counts_across_blocks(spark):
         expected.update((name, i, n) for i, n in enumerate(lengths))
     found = count_tokens(spark, str(folder), end_id=9, id_type="<u2", block_ids=16).collect()
     assert Counter((r.file.rsplit("/", 1)[1], r.document, r.n_tokens) for r in found) == expected
+
+
+def test_blocks_without_an_end_and_files_of_several_gzip_members(spark):
+    folder = Path(tempfile.mkdtemp(prefix="token-files-"))
+    ids = np.array([7] * 5 + [9] + [7] * 100, "<u2").tobytes()
+    (folder / "open.bin").write_bytes(ids)
+    (folder / "parts.gz").write_bytes(gzip.compress(ids[:30]) + gzip.compress(ids[30:]))
+    found = count_tokens(spark, str(folder), end_id=9, id_type="<u2", block_ids=16).collect()
+    assert sorted((r.file.rsplit("/", 1)[1], r.document, r.n_tokens) for r in found) == [
+        (name, k, n) for name in ("open.bin", "parts.gz") for k, n in enumerate((6, 100))
+    ]
