@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen.llm import mixing, near_copies, packing, repeats, toxicity
-from firstseen.llm.row_ids import with_row_ids
+from firstseen.llm.row_ids import ROW_ID, with_row_ids
 from firstseen.sources.tables import stage
 
+# Columns of stages, with names that no table of documents uses.
+LEFT, TIMES = "__left", "__times"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxic limit."""
@@ -28,23 +31,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of least id in each class of near copies."""
     rows = with_row_ids(docs)
-    classes = near_copies.near_copy_classes(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(copies, "row_id", "left_anti").select(*docs.columns)
+    classes = near_copies.near_copy_classes(rows.select(F.col(ROW_ID).alias("doc_id"), "text"))
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias(ROW_ID))
+    return rows.join(copies, ROW_ID, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; emptied ones go. Cuts may
     split a character, whose rest is dropped."""
     rows = with_row_ids(docs)
-    cut = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    cut = repeats.remove_repeats(rows.select(F.col(ROW_ID).alias("doc_id"), "text"))
     changed = cut.where(F.size("removed") > 0).select(
-        F.col("doc_id").alias("row_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "").alias("left")
+        F.col("doc_id").alias(ROW_ID), repeats.whole_characters("kept").alias(LEFT)
     )
-    text = F.coalesce("left", "text")
+    text = F.coalesce(LEFT, "text")
     return (
-        rows.join(changed, "row_id", "left")
-        .where(F.col("left").isNull() | (F.trim("left") != ""))
+        rows.join(changed, ROW_ID, "left")
+        .where(F.col(LEFT).isNull() | (F.trim(LEFT) != ""))
         .withColumn("text", text)
         .withColumn("n_chars", F.char_length("text").cast("long"))
         .select(*docs.columns)
@@ -55,9 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it (a part counts as a whole);
     documents that it doesn't reach go."""
     rows = with_row_ids(docs)
-    taken = mixing.words_taken(mixing.mix_sources(rows.withColumn("doc_id", F.col("row_id")))).where("taken > 0")
-    times = taken.select(F.col("doc_id").alias("row_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return rows.join(times, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    taken = mixing.words_taken(mixing.mix_sources(rows.withColumn("doc_id", F.col(ROW_ID)))).where("taken > 0")
+    times = taken.select(F.col("doc_id").alias(ROW_ID), F.ceil(F.col("taken") / F.col("size")).cast("int").alias(TIMES))
+    return rows.join(times, ROW_ID).withColumn(TIMES, F.explode(F.sequence(F.lit(1), F.col(TIMES)))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
