@@ -41,6 +41,7 @@ GRAM = 32
 REACH = LENGTH - GRAM  # from an anchor back to the first string it represents
 CHUNK = 1 << 20  # bytes hashed at once, whatever the length of a text
 BORDER = 255  # a byte that UTF-8 never has, between texts
+EDGE_STRINGS = 1 << 21  # strings that a task compares before it sends them on
 EMPTY = U64(np.iinfo(np.uint64).max)
 
 OPEN, COPY, EDGE = 0, 1, 2
@@ -174,11 +175,19 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings that edge anchors represent: 96 bits of hashes and the place."""
+    """The strings that edge anchors represent: 96 bits of hashes, the place and
+    how many strings from there on are known to be later copies.
+
+    Of equal strings in a batch only the earliest is left open (0 later copies), so
+    a passage in most documents sends few rows to the places of its strings."""
     for batch in batches:
+        found = []
         ids, edges = batch.column("id").to_numpy(), batch.column("edges").to_pylist()
-        for doc, text, own in zip(ids, text_bytes(batch.column("text")), edges, strict=True):
-            data, edge = np.frombuffer(text, np.uint8), np.sort(np.array(own, np.int64))
+        for k, own in enumerate(edges):
+            if not own:
+                continue
+            data = np.frombuffer(text_bytes(batch.column("text").slice(k, 1))[0], np.uint8)
+            edge = np.sort(np.array(own, np.int64))
             for start in range(0, len(data), CHUNK):
                 part = data[start : start + CHUNK + 2 * LENGTH]
                 here = edge[(edge >= start) & (edge < start + len(part))] - start
@@ -189,14 +198,36 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 marked[here] = np.minimum(gram[here], EMPTY - U64(1)) | U64(1)
                 at = np.flatnonzero(sliding(np.minimum, marked, REACH + 1, EMPTY) == represented(part, gram))
                 at = at[at < CHUNK]
-                other = string_hashes(part, 1)[1]
-                yield _batch(
-                    "first second id pos",
-                    whole[at].view(np.int64),
-                    (other[at] >> U64(32)).astype(np.uint32).view(np.int32),
-                    np.full(len(at), doc),
-                    (at + start).astype(np.int32),
-                )
+                other = (string_hashes(part, 1)[1][at] >> U64(32)).astype(np.uint32).view(np.int32)
+                found.append((whole[at].view(np.int64), other, np.full(len(at), ids[k]), (at + start).astype(np.int32)))
+            if sum(len(x[0]) for x in found) > EDGE_STRINGS:
+                yield _settle_strings(found)
+                found = []
+        if found:
+            yield _settle_strings(found)
+
+
+def _settle_strings(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Strings of one task: the earliest of each, and runs of later copies."""
+    first, second, doc, pos = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((pos, doc, second, first))
+    first, second, doc, pos = (x[order] for x in (first, second, doc, pos))
+    new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(first)]
+    later = _elsewhere(new, doc, pos)
+    by_place = np.lexsort((pos[later], doc[later]))
+    told_doc, told_pos = doc[later][by_place], pos[later][by_place]
+    starts = np.flatnonzero(np.append(True, (told_doc[1:] != told_doc[:-1]) | (told_pos[1:] > told_pos[:-1] + 1))[: len(told_doc)])
+    ends = np.append(starts[1:], len(told_doc))[: len(starts)] - 1
+    runs = told_pos[ends] - told_pos[starts] + 1 if len(starts) else told_pos[:0]
+    spread = mix(told_doc[starts].astype(U64) * U64(7) + told_pos[starts].astype(U64)).view(np.int64)
+    return _batch(
+        "first second id pos copies",
+        np.append(first[~later], spread),
+        np.append(second[~later], np.zeros(len(starts), np.int32)),
+        np.append(doc[~later], told_doc[starts]),
+        np.append(pos[~later], told_pos[starts]),
+        np.append(np.zeros(np.count_nonzero(~later), np.int32), runs.astype(np.int32)),
+    )
 
 
 def _later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +235,13 @@ def _later_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     before them in their run."""
     last = None
     for batch in batches:
-        first, second, doc, pos = (batch.column(i).to_numpy() for i in range(4))
+        first, second, doc, pos, copies = (batch.column(i).to_numpy() for i in range(5))
+        if copies.any():
+            known = copies > 0
+            each = copies[known]
+            steps = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            yield _batch("id pos", np.repeat(doc[known], each), (np.repeat(pos[known], each) + steps).astype(np.int32))
+            first, second, doc, pos = (x[~known] for x in (first, second, doc, pos))
         if not len(first):
             continue
         # The run's earliest place; equal places (repeated rows) are not later.
@@ -265,9 +302,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     found = stage(found, "repeat-anchors")
     edges = found.where(F.col("kind") == EDGE).groupBy("id").agg(F.collect_list("pos").alias("edges"))
+    # Both joins take the same columns of the same rows, so that Spark shuffles the
+    # texts once.
+    rows = rows.where("id is not null")
     strings = (
-        body.join(edges, "id")
-        .mapInArrow(_edge_strings, "first long, second int, id long, pos int")
+        rows.join(edges, "id")
+        .mapInArrow(_edge_strings, "first long, second int, id long, pos int, copies int")
         .repartition("first")
         .sortWithinPartitions("first", "second", "id", "pos")
         .mapInArrow(_later_strings, "id long, pos int")
