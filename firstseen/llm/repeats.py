@@ -209,9 +209,9 @@ def _edge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _settle_strings(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Strings of one task: the earliest of each, and runs of later copies."""
-    first, second, doc, pos = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.lexsort((pos, doc, second, first))
-    first, second, doc, pos = (x[order] for x in (first, second, doc, pos))
+    strings = [np.concatenate(x) for x in zip(*found, strict=True)]
+    order = np.lexsort(strings[::-1])
+    first, second, doc, pos = (x[order] for x in strings)
     new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(first)]
     later = _elsewhere(new, doc, pos)
     by_place = np.lexsort((pos[later], doc[later]))
@@ -219,14 +219,16 @@ def _settle_strings(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     starts = np.flatnonzero(np.append(True, (told_doc[1:] != told_doc[:-1]) | (told_pos[1:] > told_pos[:-1] + 1))[: len(told_doc)])
     ends = np.append(starts[1:], len(told_doc))[: len(starts)] - 1
     runs = told_pos[ends] - told_pos[starts] + 1 if len(starts) else told_pos[:0]
+    # Open strings go out in the order of their places, which packs better.
+    first, second, open_doc, open_pos = (x[np.sort(order[~later])] for x in strings)
     spread = mix(told_doc[starts].astype(U64) * U64(7) + told_pos[starts].astype(U64)).view(np.int64)
     return _batch(
         "first second id pos copies",
-        np.append(first[~later], spread),
-        np.append(second[~later], np.zeros(len(starts), np.int32)),
-        np.append(doc[~later], told_doc[starts]),
-        np.append(pos[~later], told_pos[starts]),
-        np.append(np.zeros(np.count_nonzero(~later), np.int32), runs.astype(np.int32)),
+        np.append(first, spread),
+        np.append(second, np.zeros(len(starts), np.int32)),
+        np.append(open_doc, told_doc[starts]),
+        np.append(open_pos, told_pos[starts]),
+        np.append(np.zeros(len(first), np.int32), runs.astype(np.int32)),
     )
 
 
