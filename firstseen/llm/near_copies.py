@@ -8,27 +8,25 @@
    are equal, so that this is the similarity that defines a link. Arrivals
    later than the time by which all registers are almost surely filled are
    never drawn, so a long text costs little more than one draw per shingle.
-3. Texts that agree in all registers of a band share a bucket. Within a bucket
-   the sketches' most similar pairs that connect it (a maximum spanning
-   forest) become candidates, so a bucket of n texts gives a small multiple of n
-   pairs. A large bucket is dealt out in parts, differently for each band.
-4. Candidates are verified on the exact shingle sets, and verified links are
-   joined to classes.
-5. Where a bucket still holds several classes, all pairs between them whose
-   sketches are alike are verified too, so no link between classes is left out.
-   Each text's closest partners go first, as their links leave fewer classes.
-   Such a bucket is dealt out in blocks, each compared with each other block;
-   its largest class is only compared with the rest.
+3. Texts that agree in all registers of a band share a bucket. Buckets are found
+   from ids and bands alone. Those of one text go, and of buckets with the same
+   texts one stays. Only texts in the rest send their shingles on.
+4. A bucket is a cell, whose texts meet in one task. Pairs with alike sketches are
+   verified on the exact shingle sets, the most alike first, and only links that
+   join two classes leave the task: fewer than the cell has texts.
+5. A bucket that is too large for a task is dealt out in parts first. Then
+   the classes found so far meet block by block: its largest class is only
+   compared with the rest, and nothing within a class is compared again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,9 +39,10 @@ REGISTERS = 64
 BAND_REGISTERS = 4
 # A sketch of 64 registers misjudges a similarity of 0.8 by 0.05 (one sigma).
 SKETCH_SIMILARITY = 0.6
-SURE_SIMILARITY = 0.95
-BUCKET_BLOCK = 1024
-CLOSEST = 8  # partners of a text in a cell that are verified before all others
+# What a block of a bucket may hold; a longer single text is a block of its own.
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 4 << 20
+LINKS_PER_BATCH = 4096
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -81,185 +80,186 @@ def prob_minhash(elements: np.ndarray, text: np.ndarray, weights: np.ndarray, n_
     return (registers & U64(0xFFFFFFFF)).astype(np.uint32).reshape(n_texts, REGISTERS)
 
 
-def sketch_texts(texts: list[bytes]) -> np.ndarray:
-    """Sketches of texts; a shingle weighs the same however often it occurs."""
+def sketch_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of all texts, each one's text number, and the texts'
+    sketches. A shingle weighs the same however often it occurs."""
     elements, text = distinct_per_text(*shingles(texts))
-    return prob_minhash(elements, text, np.ones(len(elements)), len(texts))
+    return elements, text, prob_minhash(elements, text, np.ones(len(elements)), len(texts))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """`doc_id`, the text's `digest`, its `sketch` (16 bits a register) and the
-    `bands` (64-bit bucket keys)."""
+    """`doc_id`, the text's `digest`, its number of distinct `shingles` and the
+    `bands` of its sketch (64-bit bucket keys)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                registers = sketch_texts(text_bytes(part.column("text")))
+                _, text, registers = sketch_texts(text_bytes(part.column("text")))
                 bands = np.zeros((len(registers), REGISTERS // BAND_REGISTERS), U64)
                 for k in range(BAND_REGISTERS):
                     bands = mix(bands + registers[:, k::BAND_REGISTERS])
                 bands = mix(bands + np.arange(bands.shape[1], dtype=U64)).view(np.int64)
-                low = np.ascontiguousarray(registers.astype("<u2"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
                         part.column("digest"),
-                        pa.array([row.tobytes() for row in low], pa.binary()),
+                        pa.array(np.bincount(text, minlength=len(registers))),
                         pa.array(list(bands), pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "digest", "sketch", "bands"],
+                    ["doc_id", "digest", "shingles", "bands"],
                 )
 
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.select("doc_id", "text", F.md5("text").alias("digest"))
-    schema = rows.select("doc_id", "digest").schema.add("sketch", "binary").add("bands", T.ArrayType(T.LongType()))
+    schema = rows.select("doc_id", "digest").schema.add("shingles", "long").add("bands", T.ArrayType(T.LongType()))
     return rows.mapInArrow(run, schema)
 
 
-def spanning_pairs(members: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of rows of a maximum spanning forest by share of equal registers.
-
-    A row whose best partner is not surely similar brings its next two
-    partners too, as verification may refuse the first."""
-    n = len(members)
-    best, partner = np.full((3, n), -1.0), np.zeros((3, n), np.int64)
-    open_ = np.ones(n, bool)
-    pairs, current = [], 0
-    for _ in range(n - 1):
-        open_[current] = False
-        alike, who = (members == members[current]).mean(axis=1), np.full(n, current)
-        for k in range(3):
-            closer = alike > best[k]
-            best[k], alike = np.where(closer, alike, best[k]), np.where(closer, best[k], alike)
-            partner[k], who = np.where(closer, who, partner[k]), np.where(closer, partner[k], who)
-        current = int(np.argmax(np.where(open_, best[0], -2)))
-        for k in range(1 if best[0, current] >= SURE_SIMILARITY else 3):
-            if best[k, current] >= SKETCH_SIMILARITY:
-                pairs.append((int(partner[k, current]), current))
-    return pairs
-
-
-def in_parts(buckets: DataFrame) -> DataFrame:
-    """Deal buckets of more than BUCKET_BLOCK rows out in parts of about that
-    size at most, each with a `band` of its own."""
-    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > BUCKET_BLOCK)
-    large = stage(sizes.select("band", F.ceil(F.col("size") / BUCKET_BLOCK).alias("parts")), "large-buckets")
+def blocks_for(texts: Column, shingles: Column) -> Column:
+    """Blocks that so many texts and shingles need."""
+    return F.ceil(F.greatest(texts / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """The texts of every bucket with several: `node`, `shingles`, `band`, and the
+    `parts` that the bucket needs. `texts` has `node`, `shingles` and `bands`.
+    Buckets with the same texts are one."""
+    rows = texts.select("node", "shingles", F.explode("bands").alias("band"))
+    same = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("total"), *same)
+    kept = sizes.where("size > 1").groupBy("size", "total", "members_0", "members_1").agg(F.min("band").alias("band"))
+    kept = stage(kept.select("band", blocks_for(F.col("size"), F.col("total")).alias("parts")), "kept-buckets")
+    return rows.join(kept, "band").select("node", "shingles", "band", "parts")
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`node`, `sketch` (16 bits a register) and `elements` (the sorted hashes of
+    its shingles, 64 bits each) of the documents whose ids are in `nodes`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                elements, text, registers = sketch_texts(text_bytes(part.column("text")))
+                elements = elements[np.lexsort((elements, text))]
+                ends = np.cumsum(np.bincount(text, minlength=len(registers)))
+                sets = [elements[start:end].tobytes() for start, end in pairwise([0, *ends.tolist()])]
+                low = [row.tobytes() for row in registers.astype("<u2")]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), pa.array(low, pa.binary()), pa.array(sets, pa.binary())], ["node", "sketch", "elements"]
+                )
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("node"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return rows.join(nodes, "node", "left_semi").mapInArrow(run, "node long, sketch binary, elements binary")
+
+
+def cells_of_parts(members: DataFrame) -> DataFrame:
+    """Deal each bucket out in its parts: `node`, `class` (the node), `block` (0) and
+    `cell`."""
     part = F.xxhash64("band", F.pmod(F.xxhash64("node", "band"), F.col("parts")))
-    return buckets.join(large, "band", "left").select("node", "sketch", F.when(F.col("parts").isNull(), F.col("band")).otherwise(part).alias("band"))
-
-
-def _bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by bucket."""
-    keys, nodes, found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, REGISTERS), np.uint16)
-
-    def pairs(last: bool):
-        nonlocal keys, nodes, found
-        bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(1, np.int64)
-        bounds = np.append(bounds, len(keys)) if last else bounds
-        out = []
-        for start, end in zip(bounds, bounds[1:], strict=False):
-            if end - start > 1:
-                out += [(nodes[start + i], nodes[start + j]) for i, j in spanning_pairs(found[start:end])]
-        keys, nodes, found = (x[bounds[-1] :] for x in (keys, nodes, found))
-        ab = np.sort(np.array(out, np.int64).reshape(-1, 2), axis=1)
-        ab = np.unique(ab[ab[:, 0] != ab[:, 1]], axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(ab[:, 0]), pa.array(ab[:, 1])], ["a", "b"])
+    cell = F.when(F.col("parts") > 1, part).otherwise(F.col("band"))
+    return members.select("node", F.col("node").alias("class"), F.lit(0).alias("block"), cell.alias("cell"))
 
-    for batch in batches:
-        keys = np.concatenate([keys, batch.column("band").to_numpy()])
-        nodes = np.concatenate([nodes, batch.column("node").to_numpy()])
-        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
-        found = np.concatenate([found, sketch])
-        yield pairs(False)
-    yield pairs(True)
-
-
-def _pairs_between(batches: Iterator[pa.RecordBatch], closest: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Pairs of alike sketches of different classes within a cell, from rows
-    sorted by cell: all, or those with a text's `closest` partners."""
-    rest = None
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
-            rows = [*(batch.column(c).to_numpy() for c in ("cell", "node", "class")), sketch]
-            rest = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows, strict=True)]
-        if rest is None or not len(rest[0]):
-            continue
-        cell, node, own, sketch = rest
-        starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-        bounds = starts if batch is not None else np.append(starts, len(cell))
-        for start, end in zip(bounds, bounds[1:], strict=False):
-            classes, members = np.unique(own[start:end], return_counts=True)
-            # Of two classes, one is not the cell's largest.
-            for i in start + np.flatnonzero(own[start:end] != classes[np.argmax(members)]):
-                alike = np.count_nonzero(sketch[start:end] == sketch[i], axis=1)
-                found = np.flatnonzero((alike >= SKETCH_SIMILARITY * REGISTERS) & (own[start:end] != own[i]))
-                if closest:
-                    found = found[np.argsort(-alike[found], kind="stable")[:closest]]
-                other = node[start:end][found]
-                if len(other):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], ["a", "b"]
-                    )
-        rest = [x[bounds[-1] :] for x in rest]
-
-
-def pairs_between_classes(texts: DataFrame, classes: DataFrame, closest: int | None = None) -> DataFrame:
-    """Pairs of texts (`a` < `b`) that share a bucket and have alike sketches,
-    but are in different classes. `texts` has `node`, `sketch` and `bands`;
-    `classes` has `node` and `component`, and other nodes are alone. With
-    `closest`, only so many partners of a text in each cell."""
-    members = texts.join(classes, "node", "left").select(
-        "node", "sketch", F.coalesce("component", "node").alias("class"), F.explode("bands").alias("band")
-    )
-    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"))
+
+def cells_between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Cells (`node`, `class`, `block`, `cell`) in which every two texts of a bucket that are
+    in different classes meet once. A cell holds one block or two. `classes` has
+    `node` and `component`; other nodes are alone."""
+    members = members.join(classes, "node", "left").select("node", "shingles", "band", F.coalesce("component", "node").alias("class"))
+    sizes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"), F.sum("shingles").alias("total"))
     buckets = sizes.groupBy("band").agg(
-        F.max(F.struct("size", "class")).alias("main"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("classes")
+        F.max(F.struct("size", "class", "total")).alias("main"),
+        F.sum("size").alias("size"),
+        F.sum("total").alias("total"),
+        F.count(F.lit(1)).alias("classes"),
     )
-    blocks = [F.ceil(n / BUCKET_BLOCK).cast("int") for n in (F.col("main.size"), F.col("total") - F.col("main.size"))]
-    mixed = buckets.where("classes > 1").select("band", F.col("main.class").alias("main"), blocks[0].alias("mains"), blocks[1].alias("others"))
+    mains = blocks_for(F.col("main.size"), F.col("main.total"))
+    others = blocks_for(F.col("size") - F.col("main.size"), F.col("total") - F.col("main.total"))
+    mixed = buckets.where("classes > 1").select("band", F.col("main.class").alias("main"), mains.alias("mains"), others.alias("others"))
     # Blocks are numbered from 0, those of the largest class last.
     is_main, deal = F.col("class") == F.col("main"), F.xxhash64("node")
     block = F.when(is_main, F.col("others") + F.pmod(deal, F.col("mains"))).otherwise(F.pmod(deal, F.col("others")))
     last = F.col("others") - 1 + F.when(is_main, 0).otherwise(F.col("mains"))
-    cells = (
+    return (
         members.join(stage(mixed, "mixed-buckets"), "band")
-        .select("node", "sketch", "class", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("met"))
-        .select("node", "sketch", "class", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")).alias("cell"))
+        .select("node", "class", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("met"))
+        .select("node", "class", "block", F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met")).alias("cell"))
     )
-    cells = cells.repartition("cell").sortWithinPartitions("cell")
-    return cells.mapInArrow(lambda batches: _pairs_between(batches, closest), "a long, b long").distinct()
 
 
-def jaccard_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Jaccard similarity of the exact shingle sets of text pairs."""
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Similarity of two sorted sets, neither of them empty."""
+    both = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+    return both / (len(a) + len(b) - both)
+
+
+def joining_links(
+    own: np.ndarray, block: np.ndarray, sketch: np.ndarray, sets: list[np.ndarray], similarity: float
+) -> list[tuple[int, int]]:
+    """Links between rows that join their classes `own` as far as links do. Where
+    there are two blocks, only between them.
+
+    Pairs are verified from the most alike sketches on, and only while their
+    classes are still apart."""
+    classes, label, members = np.unique(own, return_inverse=True, return_counts=True)
+    sizes = np.array([len(x) for x in sets])
+    found = []
+    # Of two classes, one is not the largest.
+    main = label == np.argmax(members)
+    one_block = block.min() == block.max()
+    for i in np.flatnonzero(~main):
+        alike = np.count_nonzero(sketch == sketch[i], axis=1)
+        fits = np.minimum(sizes, sizes[i]) >= similarity * np.maximum(sizes, sizes[i])
+        once = (main | (np.arange(len(own)) < i)) & (one_block | (block != block[i]))
+        j = np.flatnonzero((alike >= SKETCH_SIMILARITY * REGISTERS) & fits & once & (label != label[i]))
+        found.append(np.stack([alike[j], np.full(len(j), i), j]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    links = []
+    for i, j in pairs[1:, np.argsort(-pairs[0], kind="stable")].T.tolist():
+        if label[i] != label[j] and jaccard(sets[i], sets[j]) >= similarity:
+            label[label == label[j]] = label[i]
+            links.append((i, j))
+    return links
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from rows sorted by cell."""
+    held, current = [], None
     for batch in batches:
-        for part in slices(batch, "text_a"):
-            sets = []
-            for column in ("text_a", "text_b"):
-                hashed, per_text = shingles(text_bytes(part.column(column)))
-                sets.append(np.split(hashed, np.cumsum(per_text)[:-1]))
-            likeness = []
-            for a, b in zip(*sets, strict=True):
-                a, b = np.unique(a), np.unique(b)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                likeness.append(both / (len(a) + len(b) - both))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(likeness, pa.float64())], ["a", "b", "similarity"]
-            )
-
-
-def verified_links(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (`a`, `b`) whose texts are similar enough."""
-    body = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    both = (
-        pairs.join(body.withColumnRenamed("text", "text_a"), F.col("a") == F.col("id"))
-        .drop("id")
-        .join(body.withColumnRenamed("text", "text_b"), F.col("b") == F.col("id"))
-        .drop("id")
-    )
-    links = both.mapInArrow(jaccard_of_pairs, "a long, b long, similarity double")
-    return links.where(F.col("similarity") >= similarity).select("a", "b")
+        cell = batch.column("cell").to_numpy()
+        starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1])) if len(cell) else []
+        for start, end in pairwise([*starts, len(cell)]):
+            if held and cell[start] != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            current = cell[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (`a`, `b`) that join the classes of each cell's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links: list[tuple[int, int]] = []
+
+        def batch() -> pa.RecordBatch:
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+        for rows in _cells(batches):
+            if rows.num_rows > 1:
+                node, own, block = (rows.column(c).to_numpy() for c in ("node", "class", "block"))
+                sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), "<u2").reshape(-1, REGISTERS)
+                elements = [np.frombuffer(x, U64) for x in rows.column("elements").to_pylist()]
+                links += [(node[i], node[j]) for i, j in joining_links(own, block, sketch, elements, similarity)]
+            if len(links) >= LINKS_PER_BATCH:
+                yield batch()
+                links = []
+        yield batch()
+
+    met = cells.join(sets, "node").select("cell", "node", "class", "block", "sketch", "elements")
+    return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -292,21 +292,19 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     signed = stage(sketches(docs), "sketches")
     texts = stage(
         signed.groupBy("digest").agg(
-            F.min("doc_id").cast("long").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")
+            F.min("doc_id").cast("long").alias("node"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")
         ),
         "texts",
     )
-    texts_with_id = texts.where("node is not null")
-    buckets = texts_with_id.select("node", "sketch", F.explode("bands").alias("band"))
-    pairs = in_parts(buckets).repartition("band").sortWithinPartitions("band", "node").mapInArrow(_bucket_pairs, "a long, b long")
-    pairs = stage(pairs.distinct(), "near-pairs")
-    classes = connected_components(_both_ways(verified_links(pairs, docs, similarity)))
-    for closest in (CLOSEST, None):
-        missing = stage(pairs_between_classes(texts_with_id, classes, closest).join(pairs, ["a", "b"], "left_anti"), "near-pairs")
-        links = stage(verified_links(missing, docs, similarity), "near-links")
+    members = stage(shared_buckets(texts.where("node is not null")), "shared-buckets")
+    sets = stage(shingle_sets(docs, members.select("node").distinct()), "shingle-sets")
+    links = stage(links_in_cells(cells_of_parts(members), sets, similarity), "near-links")
+    classes = connected_components(_both_ways(links))
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        links = stage(links_in_cells(cells_between_classes(large, classes), sets, similarity), "near-links")
         if not links.isEmpty():
             classes = stage(joined_classes(classes, links), "near-classes")
-        pairs = pairs.unionByName(missing)
     named = texts.join(classes, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")
 

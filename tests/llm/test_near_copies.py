@@ -4,7 +4,16 @@ import random
 
 import numpy as np
 
-from firstseen.llm.near_copies import REGISTERS, in_parts, near_copy_classes, pairs_between_classes, prob_minhash
+from firstseen.llm.near_copies import (
+    REGISTERS,
+    cells_between_classes,
+    cells_of_parts,
+    joining_links,
+    links_in_cells,
+    near_copy_classes,
+    prob_minhash,
+    shared_buckets,
+)
 from firstseen.llm.words import U64, mix
 
 
@@ -73,25 +82,49 @@ def test_large_group_is_one_class(spark):
     assert found.where("class_id = 0").count() == 1500
 
 
-def test_pairs_between_classes_cover_large_buckets(spark):
+def test_classes_of_large_buckets_meet(spark):
     rng = np.random.default_rng(2)
     twins = rng.integers(0, 1 << 16, (1500, REGISTERS)).astype("<u2")
-    # One bucket: 1,500 sketches, their twins far behind, and a class of 1,200.
-    rows = [(i + k * 5000, twins[i].tobytes(), [7]) for k in range(2) for i in range(1500)]
-    rows += [(10000 + i, twins[0].tobytes(), [7]) for i in range(1200)]
-    texts = spark.createDataFrame(rows, "node long, sketch binary, bands array<long>")
+    elements = rng.integers(0, 1 << 62, (1500, 5)).astype(U64)
+    elements.sort(axis=1)
+    # One bucket: 1,500 texts, their twins far behind, and a class of 1,200.
+    twin_of = {i + k * 5000: i for k in range(2) for i in range(1500)} | {10000 + i: 0 for i in range(1200)}
+    sets = spark.createDataFrame(
+        [(n, twins[i].tobytes(), elements[i].tobytes()) for n, i in twin_of.items()], "node long, sketch binary, elements binary"
+    )
+    members = spark.createDataFrame([(n, 5, 7, 5) for n in twin_of], "node long, shingles long, band long, parts int")
     classes = spark.createDataFrame([(10000 + i, 10000) for i in range(1200)], "node long, component long")
-    found = {(r.a, r.b) for r in pairs_between_classes(texts, classes).collect()}
-    assert found == {(i, i + 5000) for i in range(1500)} | {(i, 10000 + k) for i in (0, 5000) for k in range(1200)}
+    links = [(r.a, r.b) for r in links_in_cells(cells_between_classes(members, classes), sets, 0.8).collect()]
+    assert all(twin_of[a] == twin_of[b] for a, b in links)
+    named = {frozenset(min(n, 10000) for n in link) for link in links}
+    assert named >= {frozenset((i, i + 5000)) for i in range(1, 1500)}
+    # Text 0, its twin and the class are joined by two links at least.
+    assert len({link for link in named if 0 in link or 5000 in link}) >= 2
+    # A class meets the rest once for each of its two blocks, so links don't grow with pairs.
+    assert len(links) < 1500 + 2 * 3
 
 
 def test_large_buckets_are_dealt_out(spark):
-    rows = [(i, b"", 1) for i in range(5000)] + [(i, b"", 2) for i in range(900)]
-    parts = in_parts(spark.createDataFrame(rows, "node long, sketch binary, band long")).groupBy("band").count().collect()
-    sizes = sorted(r["count"] for r in parts)
+    rows = [(i, 10, [1, 3]) for i in range(5000)] + [(i, 10, [2, -i]) for i in range(5000, 5900)]
+    members = shared_buckets(spark.createDataFrame(rows, "node long, shingles long, bands array<long>"))
+    sizes = sorted(r["count"] for r in cells_of_parts(members).groupBy("cell").count().collect())
+    # Buckets 1 and 3 hold the same texts, so one of them is enough.
     assert len(sizes) == 6 and sum(sizes) == 5900 and sizes[-1] < 1200
 
 
+def test_buckets_of_long_texts_are_dealt_out(spark):
+    rows = [(i, 1 << 20, [1]) for i in range(40)]
+    members = shared_buckets(spark.createDataFrame(rows, "node long, shingles long, bands array<long>"))
+    assert {r.parts for r in members.collect()} == {10}
+
+
+def test_a_group_gives_fewer_links_than_texts():
+    rng = np.random.default_rng(3)
+    sets = [np.delete(np.arange(100, dtype=U64), rng.integers(0, 100)) for _ in range(300)]
+    sketch = np.zeros((300, REGISTERS), "<u2")
+    assert len(joining_links(np.arange(300), np.zeros(300), sketch, sets, 0.8)) == 299
+
+
 def test_link_behind_refused_partners_is_found(spark):
     rng = random.Random(0)
     words = [f"w{i}" for i in range(400)]
