@@ -149,7 +149,8 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.join(nodes, "node", "left_semi").mapInArrow(run, "node long, sketch binary, elements binary")
+    # The ids grow with the corpus, so they are never broadcast.
+    return rows.join(nodes.hint("merge"), "node", "left_semi").mapInArrow(run, "node long, sketch binary, elements binary")
 
 
 def cells_of_parts(members: DataFrame) -> DataFrame:
@@ -258,7 +259,8 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: float) -> Data
                 links = []
         yield batch()
 
-    met = cells.join(sets, "node").select("cell", "node", "class", "block", "sketch", "elements")
+    # Sets are wide and grow with the corpus, so they are never broadcast.
+    met = cells.join(sets.hint("merge"), "node").select("cell", "node", "class", "block", "sketch", "elements")
     return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
