@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from firstseen import spec
 from firstseen.functions import expressions as X
 from firstseen.operators.dedup import order_id_pair
-from firstseen.plans import analytics, classifier, identities
+from firstseen.plans import analytics, classifier, identities, sketches
+from firstseen.plans.activations import days_between
 from firstseen.plans.unify import cleaned_checkins
+from firstseen.session import shared_work_dir
 from firstseen.sources.tables import Tables, stage
 
 FIRST_DAY = "2024-03-01"
 LAST_DAY = "2024-03-30"
+IDENTIFIERS = ["id1", "id2", "id3"]
 
 
 def _act(spark: SparkSession, tables: str, start: str, end: str) -> analytics.RangeActivity:
@@ -74,16 +78,36 @@ def approx_checkin_quantiles(spark: SparkSession, tables: str, start: str = FIRS
     return analytics.approx_checkin_quantiles(_act(spark, tables, start, end))
 
 
-def link_device_identities(spark: SparkSession, tables: str) -> DataFrame:
-    """Connected components of IMEIs and MIDs seen together on any check-in."""
+def distinct_device_sketches(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
+    """Weekly and monthly active devices per project from stored daily summaries."""
+    path = f"{shared_work_dir(spark)}/device-sketches-{uuid4().hex[:12]}"
+    sketches.store_device_sketches(cleaned_checkins(spark, tables, start, end), path, days_between(start, end))
+    return sketches.active_devices(spark, path, start, end)
+
+
+def _identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """`pt` and the IDENTIFIERS of every check-in: its cleaned IMEI, the other IMEI
+    and the MID."""
     t = Tables(tables)
     clean_imei = X.first_match_or_missing("imei", spec.RULES["imei"]).alias("id1")
-    rows = (
-        t.read(spark, "checkin_legacy").select(clean_imei, F.col("CO4").alias("id2"), F.col("mid").alias("id3"))
-        .unionByName(t.read(spark, "checkin_v5").select(clean_imei, F.col("CO4").alias("id2"), F.col("mid").alias("id3")))
-        .unionByName(t.read(spark, "checkin_open").select(clean_imei, F.col("imei2").alias("id2"), F.col("mid").alias("id3")))
-    )
-    return identities.link_device_identities(rows, ["id1", "id2", "id3"])
+    rows = None
+    for name, other in (("checkin_legacy", "CO4"), ("checkin_v5", "CO4"), ("checkin_open", "imei2")):
+        part = t.read(spark, name).select("pt", clean_imei, F.col(other).alias("id2"), F.col("mid").alias("id3"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def link_device_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected components of IMEIs and MIDs seen together on any check-in."""
+    return identities.link_device_identities(_identifiers(spark, tables), IDENTIFIERS)
+
+
+def identity_links_update(spark: SparkSession, tables: str, day: str = LAST_DAY) -> DataFrame:
+    """Ids whose device identity is new or changed by one day's check-ins."""
+    rows = _identifiers(spark, tables)
+    stored = stage(identities.link_device_identities(rows.where(F.col("pt") < day), IDENTIFIERS), "identities")
+    updated = stage(identities.add_links(stored, rows.where(F.col("pt") == day), IDENTIFIERS), "identities")
+    return updated.where(~F.col("component").eqNullSafe(F.col("old_component")))
 
 
 def test_device_classifier(

@@ -37,6 +37,11 @@ def recover_placeholder_imeis(spark: SparkSession, tables: str) -> DataFrame:
     return devices.recover_placeholder_imeis(spark, tables)
 
 
+def parallel_export_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Phones made for one sales region but used only in other countries."""
+    return devices.parallel_export_report(spark, tables)
+
+
 def count_physical_phones(spark: SparkSession, tables: str, start: str = FIRST_DAY, end: str = LAST_DAY) -> DataFrame:
     """New phones per day and project, however many IMEIs and MIDs they report."""
     t = Tables(tables)

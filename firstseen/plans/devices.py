@@ -48,6 +48,12 @@ def is_id(name: str) -> Column:
     return F.col(name).isNotNull() & ~F.col(name).isin(NO_ID)
 
 
+def own_region_feed() -> Column:
+    """The region feed that belongs to a check-in's feed."""
+    found = F.when(F.col("feed").isin(spec.GEN5_FEEDS), spec.REGION_FEED[5]).when(F.col("feed").isin(spec.GEN3_FEEDS), spec.REGION_FEED[3])
+    return found.otherwise(spec.REGION_FEED[4])
+
+
 def recover_lost_geography(spark: SparkSession, tables: str | Tables) -> DataFrame:
     """Check-ins without a region row, with the same MID's latest known place.
 
@@ -55,9 +61,8 @@ def recover_lost_geography(spark: SparkSession, tables: str | Tables) -> DataFra
     days their MID asks for, so the search for the latest earlier place orders at
     most one row per MID and day."""
     regions = as_tables(tables).read(spark, "device_regions")
-    region_feed = F.when(F.col("feed").isin(spec.GEN5_FEEDS), spec.REGION_FEED[5]).when(F.col("feed").isin(spec.GEN3_FEEDS), spec.REGION_FEED[3])
     rows = checkins(spark, tables, ["feed", "id", "pt", "imei", "mid", "ip"], (LEGACY, GEN5))
-    rows = rows.withColumn("region_feed", region_feed.otherwise(spec.REGION_FEED[4]))
+    rows = rows.withColumn("region_feed", own_region_feed())
     keys = ["pt", *spec.REGION_KEYS]
     known = regions.select(F.col("feed").alias("region_feed"), *keys)
     lost = rows.join(known, ["region_feed", *keys], "left_anti").select("feed", "id", "pt", "mid")
@@ -165,3 +170,29 @@ def count_physical_phones(cleaned: DataFrame, imei_history: DataFrame, mid_histo
         same = same & F.col(c).eqNullSafe(F.col(f"known_{c}"))
     new = first.join(known, same, "left_anti")
     return new.groupBy("pt", *spec.PROJECT).agg(F.count(F.lit(1)).alias("new_phones"))
+
+
+def parallel_export_report(spark: SparkSession, tables: str | Tables) -> DataFrame:
+    """Devices of a sales region that are only used in other countries.
+
+    A region's home country is the one with most of its devices. A device has few
+    countries, so its distinct countries are gathered in one row."""
+    keys = ["region_feed", "pt", *spec.REGION_KEYS]
+    sold = F.col("region").isNotNull() & F.col("mid").isNotNull()
+    rows = checkins(spark, tables, ["feed", "pt", *spec.REGION_KEYS, *spec.PROJECT], (LEGACY, GEN5)).where(sold)
+    rows = rows.withColumn("region_feed", own_region_feed()).select(*keys, *spec.PROJECT).distinct()
+    regions = as_tables(tables).read(spark, "device_regions").withColumnRenamed("feed", "region_feed")
+    located = rows.join(regions.select(*keys, "country_en").distinct(), keys).select(*DEVICE, "country_en")
+    open_rows = checkins(spark, tables, [*DEVICE, "country_en"], (OPEN,)).where(sold)
+    is_country = F.col("country_en").isNotNull() & ~F.col("country_en").isin("", "unknown")
+    places = stage(located.unionByName(open_rows).where(is_country).distinct(), "device-countries")
+    homes = places.groupBy("region", "country_en").agg((-F.count(F.lit(1))).alias("rank"))
+    homes = homes.groupBy("region").agg(F.min(F.struct("rank", "country_en"))["country_en"].alias("home_country"))
+    devices = places.groupBy(*DEVICE).agg(F.collect_set("country_en").alias("countries")).join(homes, "region")
+    abroad = F.when(F.array_contains("countries", F.col("home_country")), F.array().cast("array<string>")).otherwise(F.col("countries"))
+    # A null country counts every device of the product.
+    sales = ["oem", "product", "region"]
+    counted = devices.select(*sales, "home_country", F.explode(F.array_append(abroad, F.lit(None))).alias("country_en"))
+    counted = counted.groupBy(*sales, "country_en", "home_country").agg(F.count(F.lit(1)).alias("devices"))
+    total = F.max(F.when(F.col("country_en").isNull(), F.col("devices"))).over(Window.partitionBy(*sales))
+    return counted.withColumn("share", F.col("devices") / total).where("country_en is not null")

@@ -76,3 +76,42 @@ def link_device_identities(rows: DataFrame, id_cols: list[str]) -> DataFrame:
     comps = connected_components(identifier_edges(rows, id_cols))
     sizes = stage(comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "cc-sizes")
     return comps.join(sizes, "component").select(F.col("node").alias("id_value"), "component", "component_size")
+
+
+def add_links(stored: DataFrame, rows: DataFrame, id_cols: list[str]) -> DataFrame:
+    """Stored identities after the links of further rows, without regrouping.
+
+    `stored` is a result of `link_device_identities`. Returned are all ids with
+    `old_component` (null for a new id), `component` and `component_size`.
+    Components are searched only among the stored components and new ids that
+    `rows` mention; the stored ids are read once, to rename what changed."""
+    edges = stage(identifier_edges(rows, id_cols), "new-links")
+    ids = edges.select(F.col("a").alias("id_value")).distinct().join(stored, "id_value", "left")
+    ids = stage(
+        ids.select(
+            "id_value",
+            F.col("component").isNull().alias("is_new"),
+            F.coalesce("component", "id_value").alias("label"),
+            F.coalesce("component_size", F.lit(1)).alias("size"),
+        ),
+        "linked-ids",
+    )
+    links = edges
+    for end in ("a", "b"):
+        links = links.join(ids.select(F.col("id_value").alias(end), F.col("label").alias(f"label_{end}")), end)
+    joined = connected_components(links.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+    joined = joined.select(F.col("node").alias("label"), F.col("component").alias("joined"))
+    sizes = ids.select("label", "size").distinct().join(joined, "label").groupBy("joined").agg(F.sum("size").alias("joined_size"))
+    joined = stage(joined.join(sizes, "joined"), "joined-identities")
+    kept = stored.select("id_value", F.col("component").alias("old_component"), F.col("component").alias("label"), "component_size")
+    new = ids.where("is_new").select("id_value", F.lit(None).cast("string").alias("old_component"), "label", F.lit(1).alias("component_size"))
+    return (
+        kept.unionByName(new)
+        .join(joined, "label", "left")
+        .select(
+            "id_value",
+            "old_component",
+            F.coalesce("joined", "label").alias("component"),
+            F.coalesce("joined_size", "component_size").alias("component_size"),
+        )
+    )

@@ -44,3 +44,16 @@ def test_components_match_union_find(spark):
     got = {r["id_value"]: (r["component"], r["component_size"])
            for r in identities.link_device_identities(df, ["id1", "id2", "id3"]).collect()}
     assert got == _union_find(ROWS)
+
+
+def test_added_links_equal_a_full_recompute(spark):
+    new = [("k1", "n1", "m3"), ("z4", None, "k5"), ("n2", "n3", None), ("PH", "p1", None), ("a0", None, "p3"), ("a0", None, "p3")]
+    ids = ["id1", "id2", "id3"]
+    old_rows, new_rows = (spark.createDataFrame(r, "id1 string, id2 string, id3 string") for r in (ROWS, new))
+    stored = identities.link_device_identities(old_rows, ids)
+    found = {r.id_value: r for r in identities.add_links(stored, new_rows, ids).collect()}
+    assert {k: (r.component, r.component_size) for k, r in found.items()} == _union_find(ROWS + new)
+    before = _union_find(ROWS)
+    assert {k: r.old_component for k, r in found.items()} == {k: before.get(k, (None,))[0] for k in found}
+    nothing = identities.add_links(stored, old_rows, ids).where("not component <=> old_component")
+    assert nothing.count() == 0
