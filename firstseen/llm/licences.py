@@ -1,11 +1,13 @@
 """Find licence notices in documents and name their family.
 
-A paragraph is a line with a word. A softmax regression over word pairs and
-triples of known notices gives each family a probability, with a class for
-paragraphs that are no notice; it is fitted on the notices below, on other
+Every line is judged, alone and together with the lines that follow it in its
+paragraph, since notices are often wrapped. A softmax regression over word pairs
+and triples of known notices gives each family a probability, with a class for
+passages that are no notice; it is fitted on the notices below, on other
 sentences about licences, and on a bounded sample of the corpus' own lines,
-which calibrates the unknown class. A prediction stands only if the paragraph
-also shares enough words with a notice of that family.
+which calibrates the unknown class. A prediction stands only if the passage
+also shares enough words with a notice of that family. A passage that lacks all
+of `telling_words` can't, so it is not scored.
 
 Everything that touches the documents is built from Spark's own functions; the
 model is a small table of word groups and weights that they are joined with.
@@ -13,10 +15,12 @@ model is a small table of word groups and weights that they are joined with.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstseen.llm.samples import bounded_sample
@@ -26,7 +30,9 @@ UNKNOWN = "unknown"
 LEAST_PROBABILITY = 0.6
 LEAST_SHARED_WORDS = 0.5
 MOST_LINES = 2000
-CUE = "licen"  # a line is a candidate only if it speaks of a licence
+CUE = "licen"  # lines that speak of a licence are no examples of other text
+WRAPPED_LINES = 8  # a notice may go on over so many further lines
+WRAPPED_CHARS = 300  # and has at most so many characters on either side of a line's end
 
 # Short notices as licensors word them, by family.
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -38,6 +44,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "bsd": (
         "Use of this source code is governed by a BSD-style license",
         "Licensed under the BSD 3-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "cc": (
@@ -55,6 +62,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "mit": (
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
         "SPDX-License-Identifier: MIT",
     ),
     "mpl": (
@@ -71,7 +79,8 @@ OTHER_SENTENCES = (
     "MIT is a university in Cambridge",
     "The Apache helicopter was licensed for export",
 )
-NOT_WORD = r"[^\p{L}\p{N}]+"
+NOT_WORD_OR_END = r"[^\p{L}\p{N}\n]+"
+BLANK_LINE = r"(?:^|\n) ?(?:\n|$)"
 
 
 def plain_words(text: str) -> list[str]:
@@ -83,6 +92,49 @@ def word_groups(text: str) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1)}
 
 
+def telling_words(other: list[str]) -> list[str]:
+    """Words of which every passage has one that shares enough words with a notice:
+    of each notice, those rarest in `other` lines, one more than such a passage may
+    lack."""
+    found, seen = set(), Counter(w for line in other for w in set(plain_words(line)))
+    for text in (t for texts in NOTICES.values() for t in texts):
+        words = sorted(set(plain_words(text)), key=lambda w: (seen[w], -len(w), w))
+        found.update(words[: len(words) - math.ceil(LEAST_SHARED_WORDS * len(words)) + 1])
+    return sorted(found)
+
+
+def passages(docs: DataFrame, telling: list[str]) -> DataFrame:
+    """Passages with a telling word: every line of each text (`line`, `last_line` is the
+    same), and every line with those that follow it in its paragraph, up to
+    `last_line`. `words` are its words, `notice` is the text of its lines."""
+    plain = F.split(F.regexp_replace(F.lower("text"), NOT_WORD_OR_END, " "), "\n")
+    texts = docs.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "text", plain.alias("plain"))
+    lines = texts.select("*", F.posexplode("plain").alias("line", "own"))
+    after = F.array_join(F.slice("plain", F.col("line") + 2, WRAPPED_LINES), "\n").substr(1, WRAPPED_CHARS)
+    lines = lines.withColumn("after", F.split(after, BLANK_LINE, 2)[0])
+    further = F.length("after") - F.length(F.replace("after", F.lit("\n"), F.lit(""))) + 1
+    alone = F.struct(F.col("line").alias("last_line"), F.col("own").alias("words"))
+    wrapped = F.concat_ws(" ", F.expr(f"right(own, {WRAPPED_CHARS})"), F.translate("after", "\n", " "))
+    joined = F.struct((F.col("line") + further).alias("last_line"), wrapped.alias("words"))
+    both = F.when((F.trim("own") != "") & (F.col("after") != ""), F.array(alone, joined)).otherwise(F.array(alone))
+    found = lines.select("row_no", "doc_id", "text", "line", F.inline(both))
+    found = found.withColumn("words", F.array_remove(F.split("words", " "), ""))
+    found = found.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
+    notice = F.array_join(F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("last_line") - F.col("line") + 1), "\n")
+    return found.select("row_no", "doc_id", "line", "last_line", notice.alias("notice"), "words")
+
+
+def each_once(found: DataFrame) -> DataFrame:
+    """Notices without those of several lines that a single line of them, or an
+    earlier passage, already shows."""
+    in_order = Window.partitionBy("row_no", "family").orderBy("line", "last_line")
+    before = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    single = F.when(F.col("line") == F.col("last_line"), F.col("line"))
+    after = F.min(single).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    shown = F.coalesce(before >= F.col("line"), F.lit(False)) | F.coalesce(after <= F.col("last_line"), F.lit(False))
+    return found.withColumn("shown", shown).where((F.col("line") == F.col("last_line")) | ~F.col("shown"))
+
+
 def fit(other: list[str], steps: int = 400) -> tuple[list[str], list[str], np.ndarray]:
     """Families (unknown first), the word groups of the notices, and weights:
     a row per group and a last one for the bias."""
@@ -105,9 +157,9 @@ def fit(other: list[str], steps: int = 400) -> tuple[list[str], list[str], np.nd
 
 
 def find_notices(docs: DataFrame, most_lines: int = MOST_LINES) -> DataFrame:
-    """Licence notices: `doc_id`, `line` (from 0), `family`, `probability`,
-    `shared_words` (share of the closest notice's words that are there) and
-    `notice`, the paragraph. Documents without a notice have no row; a null
+    """Licence notices: `doc_id`, `line` (from 0, where the passage begins), `family`,
+    `probability`, `shared_words` (share of the closest notice's words that are
+    there) and `notice`, the passage. Documents without a notice have no row; a null
     text has none; repeated rows repeat their notices; other columns are
     ignored."""
     spark = docs.sparkSession
@@ -129,39 +181,32 @@ def find_notices(docs: DataFrame, most_lines: int = MOST_LINES) -> DataFrame:
         for t in texts
     ]
     notices = one.select(F.inline(F.array(*notice_words)))
-    words = F.split(F.trim(F.regexp_replace(F.lower("notice"), NOT_WORD, " ")), " ")
-    lines = stage(
-        rows.where(F.lower("text").contains(CUE))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice"))
-        .where(F.lower("notice").contains(CUE))
-        .select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "line", "notice", words.alias("words")),
-        "licence-lines",
-    )
+    lines = stage(passages(rows, telling_words([*OTHER_SENTENCES, *other])).withColumn("passage", F.monotonically_increasing_id()), "licence-passages")
     # Model and notices have as many rows as the constants above.
     places = F.sequence(F.lit(1), F.size("words"))
     pairs_and_triples = F.flatten(F.transform(places, lambda i: F.array(*[F.array_join(F.slice("words", i, n), " ") for n in (2, 3)])))
     margins = (
-        lines.select("row_no", F.explode(F.array_distinct(pairs_and_triples)).alias("words"))
+        lines.select("passage", F.explode(F.array_distinct(pairs_and_triples)).alias("words"))
         .join(F.broadcast(model), "words")
-        .groupBy("row_no")
+        .groupBy("passage")
         .agg(*[F.exp(F.sum(name) + float(bias)).alias(name) for name, bias in zip(known, weights[-1], strict=True)])
     )
     best = F.greatest(*[F.struct(F.col(name).alias("power"), F.lit(f).alias("family")) for name, f in zip(known, families, strict=True)])
     total = sum((F.col(name) for name in known[1:]), F.col(known[0]))
     named = (
-        margins.select("row_no", best.alias("best"), total.alias("total"))
-        .select("row_no", F.col("best.family").alias("family"), (F.col("best.power") / F.col("total")).alias("probability"))
+        margins.select("passage", best.alias("best"), total.alias("total"))
+        .select("passage", F.col("best.family").alias("family"), (F.col("best.power") / F.col("total")).alias("probability"))
         .where((F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
     )
     shared = F.size(F.array_intersect("known", "words")) / F.size("known")
-    return (
-        lines.join(named, "row_no")
+    found = (
+        lines.join(named, "passage")
         .join(F.broadcast(notices), "family")
-        .groupBy("row_no", "doc_id", "line", "family", "probability", "notice")
+        .groupBy("passage", "row_no", "doc_id", "line", "last_line", "family", "probability", "notice")
         .agg(F.max(shared).alias("shared_words"))
         .where(F.col("shared_words") >= LEAST_SHARED_WORDS)
-        .select("doc_id", "line", "family", "probability", "shared_words", "notice")
     )
+    return each_once(found).select("doc_id", "line", "family", "probability", "shared_words", "notice")
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,3 +63,17 @@ def test_licence_notices(spark):
     found = {(r.doc_id, r.line, r.family) for r in licences.find_notices(docs).collect()}
     assert found == {(1, 1, "mit"), (3, 0, "apache"), (3, 2, "cc"), (None, 0, "gpl")}
     assert licences.find_notices(docs.where("doc_id < 0")).count() == 0
+
+
+def test_licence_notices_that_are_wrapped_or_never_say_licence(spark):
+    """Made-up documents around the usual wording."""
+    rows = [
+        (1, "int x;\n// Use of this source code\n// is governed by a BSD-style\n// license that can be found here.\n\nEnd."),
+        (2, "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that"),
+        (3, "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software"),
+        (4, "Released under the\n\nMIT"),
+        *[(100 + i, f"an ordinary line number {i}\nand another one") for i in range(50)],
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.family) for r in licences.find_notices(docs).collect())
+    assert found == [(1, "bsd"), (2, "bsd"), (3, "mit")]
