@@ -5,8 +5,9 @@ shared by many phones, so one key of one project may hold a large share of a
 day. Deduplication is therefore a `row_number() == 1` window, which Spark
 plans as a partial `WindowGroupLimit` before the shuffle: each map task
 forwards at most one row per key, and a hot key never reaches its reducer as
-more than one row per map task. History is then matched by a left anti join
-on rows that are already unique per key.
+more than one row per map task. Keys of history take part in that window as
+the earliest rows, so history passes neither the driver nor a join of its own;
+only histories given apart (bucketed tables) are matched by left anti joins.
 """
 
 from __future__ import annotations
@@ -75,12 +76,19 @@ def _own_day(keys: Sequence[str]) -> Column:
     return F.when(X.any_null(list(keys)), F.col("pt"))
 
 
-def _exclude_all(df: DataFrame, history: DataFrame | Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    for part in [history] if isinstance(history, DataFrame) else history:
+def _exclude_all(df: DataFrame, histories: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    for part in histories:
         df = exclude_history(df, part, keys)
     return df
 
 
+def _with_known(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` and the keys of history, which `__known` marks. Keys with a null part
+    are left out, since they never match."""
+    known = history.select(*keys).where(~X.any_null(list(keys))).withColumn("__known", F.lit(True))
+    return rows.withColumn("__known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+
+
 def first_seen(
     rows: DataFrame,
     history: DataFrame | Sequence[DataFrame],
@@ -90,23 +98,30 @@ def first_seen(
     """Rows whose key was never seen before, one per key, over one or more days.
 
     `rows` carry a day column `pt`; `history` holds keys seen before the first
-    of those days, in one table or several (several are matched one after the
-    other, so a bucketed one keeps its layout). A key without nulls is new on
+    of those days, in one table or a list (those of a list are matched one after
+    the other, so a bucketed one keeps its layout). A key without nulls is new on
     the first day it appears unless history holds it; a key with a null part
     can never match history or an earlier day, so it is new on every day it
     appears (one row per day). This equals running the day-by-day job in date
     order, each day's history including the keys found new on earlier days.
     """
     order = [F.col("pt"), *(order_by or [])]
-    earliest = dedup_by_key(rows.withColumn("__own_day", _own_day(keys)), [*keys, "__own_day"], order)
-    return _exclude_all(earliest.drop("__own_day"), history, keys)
+    rows = rows.withColumn("__own_day", _own_day(keys))
+    if isinstance(history, DataFrame):
+        order = [F.col("__known").desc(), *order, row_fingerprint(rows)]
+        earliest = dedup_by_key(_with_known(rows, history, keys), [*keys, "__own_day"], order)
+        return earliest.where(~F.col("__known")).drop("__own_day", "__known")
+    return _exclude_all(dedup_by_key(rows, [*keys, "__own_day"], order).drop("__own_day"), history, keys)
 
 
 def first_seen_keys(rows: DataFrame, history: DataFrame | Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The keys and days (`pt`) of `first_seen`, for callers that need no other
     column: an aggregation that reads only the key columns and the day."""
-    earliest = rows.groupBy(*keys, _own_day(keys).alias("__own_day")).agg(F.min("pt").alias("pt"))
-    return _exclude_all(earliest.drop("__own_day"), history, keys)
+    rows = rows.select(*keys, "pt", _own_day(keys).alias("__own_day"))
+    if isinstance(history, DataFrame):
+        earliest = _with_known(rows, history, keys).groupBy(*keys, "__own_day").agg(F.min("pt").alias("pt"), F.max("__known").alias("__known"))
+        return earliest.where(~F.col("__known")).drop("__own_day", "__known")
+    return _exclude_all(rows.groupBy(*keys, "__own_day").agg(F.min("pt").alias("pt")).drop("__own_day"), history, keys)
 
 
 def first_seen_by_imei(cleaned: DataFrame, imei_history: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,16 +190,16 @@ def days_between(start: str, end: str) -> list[str]:
 
 def _history(
     spark: SparkSession, warehouse: Warehouse, seed: Tables | None, name: str, before: str
-) -> list[DataFrame]:
+) -> DataFrame | list[DataFrame]:
     """Keys seen before `before`: the warehouse's own history and the seed
-    history table (if any). Only key columns are read. They stay apart, since a
-    union would lose the buckets of the warehouse's own table."""
+    history table (if any). Only key columns are read. If the warehouse's own table
+    is bucketed, they stay apart, since a union would lose its buckets."""
     keys = spec.IMEI_KEY if name == "imei_history" else spec.MID_KEY
     own = warehouse.read(spark, name).where(F.col("pt") < F.lit(before)).select(*keys)
-    if seed is None:
-        return [own]
-    seeded = seed.read(spark, name).where(F.col("pt") < F.lit(before)).select(*keys)
-    return [own, seeded]
+    histories = [own]
+    if seed is not None:
+        histories.append(seed.read(spark, name).where(F.col("pt") < F.lit(before)).select(*keys))
+    return histories if warehouse.history_buckets else reduce(DataFrame.unionByName, histories)
 
 
 def run_days(

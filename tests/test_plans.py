@@ -33,3 +33,12 @@ def test_counting_new_keys_reads_no_bulky_columns(spark, data_dir):
     plan = _plan(activation.daily_new_devices_by_project(spark, f"{data_dir}/sf0.001"))
     assert "imei" in plan and "Window" in plan
     assert "devicesinfoExt" not in plan and "serial" not in plan
+
+
+def test_history_never_passes_the_driver(spark):
+    """Even a history small enough for a broadcast is matched where the keys are."""
+    rows = spark.createDataFrame([("2024-01-02", k, k) for k in ("a", "b", None)], "pt string, k string, v string")
+    history = spark.createDataFrame([("a",), (None,)], "k string")
+    for new in (dedup.first_seen(rows, history, ["k"]), dedup.first_seen_keys(rows, history, ["k"])):
+        assert "Broadcast" not in _plan(new)
+        assert {r["k"] for r in new.collect()} == {"b", None}
