@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from firstseen import spec
 from firstseen.functions import expressions as X
+from firstseen.operators import schema_ops
 from firstseen.operators.joins import equal_on, prefixed
 
 
@@ -38,7 +39,10 @@ def dedup_by_key(
     The surviving row is the first by `order_by`, then by a fingerprint of the
     row, so reruns keep the same row.
     """
-    order = list(order_by or []) + [row_fingerprint(df)]
+    return _first_by_key(df, keys, [*(order_by or []), row_fingerprint(df)])
+
+
+def _first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
@@ -94,6 +98,7 @@ def first_seen(
     history: DataFrame | Sequence[DataFrame],
     keys: Sequence[str],
     order_by: Sequence[Column] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows whose key was never seen before, one per key, over one or more days.
 
@@ -104,14 +109,27 @@ def first_seen(
     can never match history or an earlier day, so it is new on every day it
     appears (one row per day). This equals running the day-by-day job in date
     order, each day's history including the keys found new on earlier days.
+
+    With `columns`, only these are returned, and their texts are shuffled as one
+    column (see `schema_ops.with_packed_text`), which suits callers that use them all.
     """
     order = [F.col("pt"), *(order_by or [])]
     rows = rows.withColumn("__own_day", _own_day(keys))
-    if isinstance(history, DataFrame):
-        order = [F.col("__known").desc(), *order, row_fingerprint(rows)]
-        earliest = dedup_by_key(_with_known(rows, history, keys), [*keys, "__own_day"], order)
-        return earliest.where(~F.col("__known")).drop("__own_day", "__known")
-    return _exclude_all(dedup_by_key(rows, [*keys, "__own_day"], order).drop("__own_day"), history, keys)
+    if not isinstance(history, DataFrame):
+        new = _exclude_all(dedup_by_key(rows, [*keys, "__own_day"], order).drop("__own_day"), history, keys)
+        return new if columns is None else new.select(*columns)
+    rows = rows.withColumn("__tie", row_fingerprint(rows))
+    order = [F.col("__known").desc(), *order, F.col("__tie")]
+
+    def search(candidates: DataFrame) -> DataFrame:
+        earliest = _first_by_key(_with_known(candidates, history, keys), [*keys, "__own_day"], order)
+        return earliest.where(~F.col("__known")).drop("__own_day", "__known", "__tie")
+
+    if columns is None or order_by:
+        return search(rows) if columns is None else search(rows).select(*columns)
+    own = list(dict.fromkeys([*keys, "pt", "__own_day", "__tie"]))
+    rows = rows.select(*own, *[c for c in columns if c not in own])
+    return schema_ops.with_packed_text(rows, own, search).select(*columns)
 
 
 def first_seen_keys(rows: DataFrame, history: DataFrame | Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -124,14 +142,14 @@ def first_seen_keys(rows: DataFrame, history: DataFrame | Sequence[DataFrame], k
     return _exclude_all(rows.groupBy(*keys, "__own_day").agg(F.min("pt").alias("pt")).drop("__own_day"), history, keys)
 
 
-def first_seen_by_imei(cleaned: DataFrame, imei_history: DataFrame) -> DataFrame:
+def first_seen_by_imei(cleaned: DataFrame, imei_history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned check-ins whose project and greater IMEI were never seen before.
 
     The IMEI pair is ordered first, so a device reporting its two IMEIs in
     either slot order is one device. History's lesser IMEI is ignored."""
-    return first_seen(order_id_pair(cleaned), imei_history, spec.IMEI_KEY)
+    return first_seen(order_id_pair(cleaned), imei_history, spec.IMEI_KEY, columns=columns)
 
 
-def first_seen_by_mid(cleaned: DataFrame, mid_history: DataFrame) -> DataFrame:
+def first_seen_by_mid(cleaned: DataFrame, mid_history: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned check-ins whose project and MID were never seen before."""
-    return first_seen(cleaned, mid_history, spec.MID_KEY)
+    return first_seen(cleaned, mid_history, spec.MID_KEY, columns=columns)

@@ -35,7 +35,7 @@ from firstseen.functions import expressions as X
 from firstseen.operators import dedup, metrics, schema_ops
 from firstseen.plans.unify import cleaned_checkins
 from firstseen.sources import schemas
-from firstseen.sources.tables import Tables, as_tables, note_days, overwrite_partitions, read_partitioned, stage
+from firstseen.sources.tables import Tables, as_tables, joins_keep_deals, note_days, overwrite_partitions, read_partitioned, stage
 from firstseen.session import shared_work_dir
 
 CLEANED_DDL = (
@@ -135,9 +135,9 @@ class Warehouse:
             return spark.table(self._ensure_table(spark, name))
         return read_partitioned(spark, self.path(name), self.tables[name], self.fmt)
 
-    def write_days(self, df: DataFrame, name: str, days: Sequence[str]) -> None:
+    def write_days(self, df: DataFrame, name: str, days: Sequence[str], dealt: bool = False) -> None:
         if not self._bucketed(name):
-            overwrite_partitions(df, self.path(name), days, self.fmt)
+            overwrite_partitions(df, self.path(name), days, self.fmt, dealt)
             return
         spark = df.sparkSession
         table = self._ensure_table(spark, name)
@@ -224,16 +224,23 @@ def run_days(
     t = as_tables(tables)
     seed = as_tables(seed_history) if seed_history is not None else None
 
-    warehouse.write_days(cleaned_checkins(spark, t, start, end, check_feeds), "cleaned_checkins", days)
+    # One shuffle serves the region join and the write by day. A day has enough parts
+    # to keep all tasks busy, and at most as many files.
+    parts = -(-2 * int(spark.conf.get("spark.sql.shuffle.partitions")) // len(days)) if len(days) > 1 else None
+    with joins_keep_deals(spark):
+        rows = cleaned_checkins(spark, t, start, end, check_feeds, whole_rows=True, parts=parts)
+        warehouse.write_days(rows, "cleaned_checkins", days, dealt=True)
     cleaned = warehouse.read(spark, "cleaned_checkins").where(F.col("pt").isin(days))
 
-    new_imei = dedup.first_seen_by_imei(cleaned, _history(spark, warehouse, seed, "imei_history", start))
+    details = [c for c in cleaned.columns if c != "mid"]
+    new_imei = dedup.first_seen_by_imei(cleaned, _history(spark, warehouse, seed, "imei_history", start), details)
     warehouse.write_days(schema_ops.activation_detail_layout(new_imei), "activation_detail", days)
     detail = warehouse.read(spark, "activation_detail").where(F.col("pt").isin(days))
     warehouse.write_days(detail.select(*spec.PROJECT, "imei", "imei2", "pt"), "imei_history", days)
 
     renamed_dims = [F.col(c).alias(spec.SUMMARY_RENAMES.get(c, c)) for c in spec.DIMENSIONS]
-    new_mid = dedup.first_seen_by_mid(cleaned, _history(spark, warehouse, seed, "mid_history", start))
+    counted = ["pt", "mid", *spec.DIMENSIONS]
+    new_mid = dedup.first_seen_by_mid(cleaned, _history(spark, warehouse, seed, "mid_history", start), counted)
     new_mid = stage(new_mid.select("pt", "mid", *renamed_dims), "new-mid")
     warehouse.write_days(new_mid.select(*spec.PROJECT, "mid", "pt"), "mid_history", days)
 

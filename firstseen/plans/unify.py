@@ -27,6 +27,8 @@ def unify_feeds(
     start: str,
     end: str | None = None,
     check_feeds: bool = True,
+    whole_rows: bool = False,
+    parts: int | None = None,
 ) -> DataFrame:
     """All device check-ins of the days with their geography, on shared columns.
 
@@ -36,6 +38,10 @@ def unify_feeds(
     geography and joins nothing. Everything is stacked on the columns that all
     feeds share, cast to common types first. A generation without a feed on a day
     adds no rows; a day without any device feed is an error.
+
+    `whole_rows` is for callers that use all columns: their texts then pass the
+    join as one. With `parts`, the join leaves each of so many parts of a day in one
+    task, ready to be written by day; it needs `tables.joins_keep_deals`.
     """
     t = as_tables(tables)
     if check_feeds:
@@ -45,10 +51,22 @@ def unify_feeds(
     legacy = schema_ops.decode_device_columns(legacy.withColumn(REGION, own_region).drop("feed"))
     gen5 = feeds.load_device_feeds(spark, t, spec.GEN5_FEEDS, start, end, False).withColumn(REGION, F.lit(spec.REGION_FEED[5]))
     checkins = [schema_ops.coerce_types(schema_ops.align_feed_generation(legacy)), gen5]
-    located = enrich.join_device_region(
-        schema_ops.union_all_common(checkins), feeds.load_region_feeds(spark, t, REGION, start, end), [*spec.REGION_KEYS, REGION]
-    ).drop(REGION)
-    return schema_ops.union_common_columns(located, schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end)))
+    regions = feeds.load_region_feeds(spark, t, REGION, start, end, parts)
+    keys = [*spec.REGION_KEYS, REGION]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows if parts is None else schema_ops.deal_by_day(rows, spec.REGION_KEYS, parts)
+
+    def locate(rows: DataFrame) -> DataFrame:
+        return enrich.join_device_region(dealt(rows), regions, keys if parts is None else [*keys, schema_ops.PART])
+
+    rows = schema_ops.union_all_common(checkins)
+    third_party = schema_ops.coerce_types(feeds.load_open_feed(spark, t, start, end))
+    apart = [*keys, "pt"]
+    located = schema_ops.with_packed_text(rows, apart, locate) if whole_rows else locate(rows)
+    if parts is not None:
+        third_party = schema_ops.with_packed_text(third_party, apart, dealt).drop(schema_ops.PART)
+    return schema_ops.union_common_columns(located.drop(REGION, schema_ops.PART), third_party)
 
 
 def unify_deliveries(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
@@ -57,7 +75,7 @@ def unify_deliveries(spark: SparkSession, root: str, days: Sequence[str]) -> Dat
     Absent feeds add no rows; a day without any check-in feed is an error."""
     folders = DeliveryFolders(root, days)
     folders.require_checkins(spark)
-    return unify_feeds(spark, folders, min(days), max(days), check_feeds=False)
+    return unify_feeds(spark, folders, min(days), max(days), check_feeds=False, whole_rows=True)
 
 
 def clean_checkins(
@@ -95,11 +113,13 @@ def cleaned_checkins(
     start: str,
     end: str | None = None,
     check_feeds: bool = True,
+    whole_rows: bool = False,
+    parts: int | None = None,
 ) -> DataFrame:
     """`unify_feeds` followed by `clean_checkins`, lookups read from `tables`."""
     t = as_tables(tables)
     return clean_checkins(
-        unify_feeds(spark, t, start, end, check_feeds),
+        unify_feeds(spark, t, start, end, check_feeds, whole_rows, parts),
         feeds.read_lookup(spark, t, "province_names"),
         feeds.read_lookup(spark, t, "city_names"),
         feeds.read_lookup(spark, t, "carrier_names"),

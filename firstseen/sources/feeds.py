@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstseen import spec
 from firstseen.functions import expressions as X
 from firstseen.operators import schema_ops
-from firstseen.operators.dedup import dedup_by_key
+from firstseen.operators.dedup import dedup_by_key, row_fingerprint
 from firstseen.sources.tables import Tables, as_tables, day_filter
 
 # feed name -> (table, value of its `feed` column, or None for a table of its own)
@@ -159,15 +159,21 @@ def load_region_feed(
 
 
 def load_region_feeds(
-    spark: SparkSession, tables: str | Tables, feed_column: str, start: str, end: str | None = None
+    spark: SparkSession, tables: str | Tables, feed_column: str, start: str, end: str | None = None, parts: int | None = None
 ) -> DataFrame:
     """All generations' geography as `load_region_feed` gives each, in one scan;
-    `feed_column` names the feed a row came in and is part of its key."""
+    `feed_column` names the feed a row came in and is part of its key. With `parts`,
+    rows are dealt by day (see `schema_ops.deal_by_day`)."""
     df = as_tables(tables).read(spark, "device_regions").where(day_filter(start, end))
     df = df.where(F.col("feed").isin(list(spec.REGION_FEED.values())))
     df = df.withColumnsRenamed({"ctiy_en": "city_en", "feed": feed_column})
     df = schema_ops.drop_present(df, spec.REGION_DISCARDED)
-    return dedup_by_key(df, ["pt", feed_column, "imei", "ip", "mid"])
+    keys = ["pt", feed_column, "imei", "ip", "mid"]
+    if parts is None:
+        return dedup_by_key(df, keys)
+    same_row = [row_fingerprint(df)]
+    dealt = schema_ops.with_packed_text(df, keys, lambda rows: schema_ops.deal_by_day(rows, spec.REGION_KEYS, parts))
+    return dedup_by_key(dealt, [*keys, schema_ops.PART], same_row)
 
 
 def load_open_feed(spark: SparkSession, tables: str | Tables, start: str, end: str | None = None) -> DataFrame:
