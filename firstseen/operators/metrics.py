@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firstseen import spec
 from firstseen.operators.joins import prefixed
+from firstseen.operators.schema_ops import with_packed_text
 
 
 def count_by_dimensions(df: DataFrame, field: str, alias: str, dims: Sequence[str] = spec.DIMENSIONS) -> DataFrame:
@@ -86,11 +87,12 @@ def count_new_devices(
         F.lit(0).cast("long").alias("imei_sum"),
         F.col("mid").isNotNull().cast("long").alias("mid_sum"),
     )
-    return (
-        imei.unionByName(mid)
-        .groupBy(*keys)
-        .agg(F.sum("imei_sum").alias("imei_sum"), F.sum("mid_sum").alias("mid_sum"))
-    )
+    sums = ["imei_sum", "mid_sum"]
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*[c for c in rows.columns if c not in sums]).agg(*[F.sum(c).alias(c) for c in sums])
+
+    return with_packed_text(imei.unionByName(mid), ["pt"], count)
 
 
 def partition_total(summary: DataFrame, measure: str = "imei_sum", alias: str = "imei_total") -> DataFrame:
