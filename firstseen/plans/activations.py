@@ -380,14 +380,14 @@ WITHOUT_SOURCE = ["last_sim"]
 
 
 def last_seen_values(cleaned: DataFrame) -> DataFrame:
-    """Per IMEI key without a null part: `seen`, the last_ columns as its latest
-    check-in fills them (the greatest check time; no time counts as earliest)."""
+    """Per IMEI key without a null part: `seen`, a JSON array of the last_ columns as
+    its latest check-in fills them (the greatest check time; no time counts as earliest)."""
     ordered = dedup.order_id_pair(cleaned).where(~X.any_null(spec.IMEI_KEY))
     latest = F.struct(F.col("last_checktime").alias("time"), dedup.row_fingerprint(ordered).alias("tie"))
     rows = schema_ops.activation_detail_layout(ordered.withColumn("latest", latest))
     source = {c: c.removeprefix("last_") for c in LAST_SEEN_COLUMNS} | {"last_time": "last_checktime"}
     values = [F.lit("0").alias(c) if c in WITHOUT_SOURCE else F.col(source[c]).alias(c) for c in LAST_SEEN_COLUMNS]
-    return rows.groupBy(*spec.IMEI_KEY).agg(F.max_by(F.struct(*values), "latest").alias("seen"))
+    return rows.groupBy(*spec.IMEI_KEY).agg(F.max_by(F.to_json(F.array(*values)), "latest").alias("seen"))
 
 
 def fill_last_seen(spark: SparkSession, warehouse: Warehouse, start: str, end: str) -> DataFrame:
@@ -401,11 +401,10 @@ def fill_last_seen(spark: SparkSession, warehouse: Warehouse, start: str, end: s
     in_range = F.col("pt").isin(days)
     latest = last_seen_values(warehouse.read(spark, "cleaned_checkins").where(in_range))
     detail = warehouse.read(spark, "activation_detail").where(in_range)
-    filled = detail.join(latest, spec.IMEI_KEY, "left").select(
-        *[
-            F.when(F.col("seen").isNull(), F.col(c)).otherwise(F.col(f"seen.{c}")).alias(c) if c in LAST_SEEN_COLUMNS else F.col(c)
-            for c in detail.columns
-        ]
+    joined = schema_ops.with_packed_text(detail, [*spec.IMEI_KEY, "pt"], lambda rows: rows.join(latest, spec.IMEI_KEY, "left"))
+    seen = {c: F.col("seen")[i] for i, c in enumerate(LAST_SEEN_COLUMNS)}
+    filled = joined.withColumn("seen", F.from_json("seen", "array<string>")).select(
+        *[F.when(F.col("seen").isNull(), F.col(c)).otherwise(seen[c]).alias(c) if c in seen else F.col(c) for c in detail.columns]
     )
-    warehouse.write_days(stage(filled, "filled-details"), "activation_detail", days)
+    warehouse.write_days(filled, "activation_detail", days)
     return warehouse.read(spark, "activation_detail").where(in_range)
