@@ -43,7 +43,7 @@ def emitted_keys(spark: SparkSession, output: str, kind: str) -> DataFrame:
     return read_partitioned(spark, output, emission_ddl(kind))
 
 
-def process_days(
+def unseen_keys(
     spark: SparkSession,
     landing: str,
     days: list[str],
@@ -51,8 +51,9 @@ def process_days(
     output: str,
     batch_id: int,
     kind: str = "imei",
-) -> None:
-    """Emit the keys first seen on `days` (one micro-batch)."""
+) -> DataFrame:
+    """The keys first seen on `days` and their days, given what earlier micro-batches
+    emitted. Only the columns that decide a key are read."""
     keys = spec.IMEI_KEY if kind == "imei" else spec.MID_KEY
     start, end = days[0], days[-1]
     cleaned = cleaned_checkins(spark, landing_tables(landing), start, end, check_feeds=False).where(
@@ -65,9 +66,7 @@ def process_days(
         history_name = "imei_history" if kind == "imei" else "mid_history"
         seed = as_tables(seed_history).read(spark, history_name).where(F.col("pt") < F.lit(start)).select(*keys)
         seen = seed.unionByName(seen)
-    new = dedup.first_seen(cleaned, seen, keys)
-    out = new.select(*keys, F.col("pt").alias("first_pt"))
-    out.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    return dedup.first_seen_keys(cleaned, seen, keys).select(*keys, F.col("pt").alias("first_pt"))
 
 
 def first_seen_stream(
@@ -93,7 +92,8 @@ def first_seen_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = sorted({r["pt"] for r in batch.select("pt").distinct().collect()})
         if days:
-            process_days(spark, landing, days, seed_history, output, batch_id, kind)
+            new = unseen_keys(spark, landing, days, seed_history, output, batch_id, kind)
+            new.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return (
         marks.writeStream.foreachBatch(on_batch)
