@@ -14,7 +14,7 @@ def _plan(df) -> str:
 
 def test_packed_texts_return_as_they_were(spark):
     # Awkward values made up for the test.
-    texts = [None, "", "0", "null", 'a"b\\c', "x,y\n\t z ", "中国\U0001f600", "\x00\x1f", "[1]"]
+    texts = [None, "", "0", "null", 'a"b\\c', 'x","y\n\t z ', "中国\U0001f600", "\x00\x1f", "[1]"]
     rows = [(t, i, texts[i - 1], float(i), "k") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "a string, n int, b string, f float, k string")
     seen = []
