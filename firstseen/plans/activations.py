@@ -135,9 +135,9 @@ class Warehouse:
             return spark.table(self._ensure_table(spark, name))
         return read_partitioned(spark, self.path(name), self.tables[name], self.fmt)
 
-    def write_days(self, df: DataFrame, name: str, days: Sequence[str], dealt: bool = False) -> None:
+    def write_days(self, df: DataFrame, name: str, days: Sequence[str]) -> None:
         if not self._bucketed(name):
-            overwrite_partitions(df, self.path(name), days, self.fmt, dealt)
+            overwrite_partitions(df, self.path(name), days, self.fmt)
             return
         spark = df.sparkSession
         table = self._ensure_table(spark, name)
@@ -229,7 +229,7 @@ def run_days(
     parts = -(-2 * int(spark.conf.get("spark.sql.shuffle.partitions")) // len(days)) if len(days) > 1 else None
     with joins_keep_deals(spark):
         rows = cleaned_checkins(spark, t, start, end, check_feeds, whole_rows=True, parts=parts)
-        warehouse.write_days(rows, "cleaned_checkins", days, dealt=True)
+        overwrite_partitions(rows, warehouse.path("cleaned_checkins"), days, warehouse.fmt, dealt=True)
     cleaned = warehouse.read(spark, "cleaned_checkins").where(F.col("pt").isin(days))
 
     details = [c for c in cleaned.columns if c != "mid"]
