@@ -1,8 +1,10 @@
 """Connected device identities: IMEIs and MIDs that occur together.
 
 Each check-in links its identifiers (the cleaned IMEI, the other IMEI and
-the MID); equal text is one node whatever its kind. Components are found by
-iterative minimum-label propagation with pointer jumping:
+the MID); equal text is one node whatever its kind. Most components are a few
+identifiers of one phone, so the graph is contracted twice first: every node joins
+its least neighbour, and only links between the groups so formed stay. What is
+left is small, and solved by minimum-label propagation with pointer jumping:
 
 1. every node takes the least label among itself and its neighbours;
 2. every node then takes the label of its label (pointer jumping), which
@@ -37,13 +39,37 @@ def identifier_edges(rows: DataFrame, id_cols: list[str], excluded: tuple[str, .
     return both.distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def both_ways(links: DataFrame) -> DataFrame:
+    """Links (a, b) in both directions, and each end with itself."""
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return ends.unionByName(ends.select("a", F.col("a").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, contractions: int = 2) -> DataFrame:
     """Label every node with the least node of its component.
 
     `edges` holds (a, b) in both directions, self-loops included for every
-    node. Returns (node, component). Labels only ever fall, so the rounds end
-    by themselves."""
+    node. Returns (node, component)."""
     edges = stage(edges, "cc-edges")
+    if not contractions:
+        return propagated_labels(edges)
+    # The least node of a component is its own least neighbour, so it names a group.
+    groups = stage(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")), "cc-groups")
+    links = edges.where("a < b")
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end)
+    links = links.select(F.least("label_a", "label_b").alias("a"), F.greatest("label_a", "label_b").alias("b"))
+    links = stage(links.where("a != b").distinct(), "cc-links")
+    if links.isEmpty():
+        return groups.select("node", F.col("label").alias("component"))
+    joined = connected_components(both_ways(links), contractions - 1).withColumnRenamed("node", "label")
+    named = groups.join(joined, "label", "left").select("node", F.coalesce("component", "label").alias("component"))
+    return stage(named, "cc-components")
+
+
+def propagated_labels(edges: DataFrame) -> DataFrame:
+    """`connected_components` of written edges by label propagation. Labels only ever
+    fall, so the rounds end by themselves."""
     labels = stage(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")), "cc-labels")
     labels = stage(labels.select("node", F.least("node", "label").alias("label")), "cc-labels")
     while True:

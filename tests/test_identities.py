@@ -57,3 +57,12 @@ def test_added_links_equal_a_full_recompute(spark):
     assert {k: r.old_component for k, r in found.items()} == {k: before.get(k, (None,))[0] for k in found}
     nothing = identities.add_links(stored, old_rows, ids).where("not component <=> old_component")
     assert nothing.count() == 0
+
+
+def test_links_between_contracted_groups(spark):
+    """A long chain, a star and a lone node, in an order that contracts slowly."""
+    chain = [(f"c{i:02}", f"c{i + 1:02}") for i in range(40)]
+    star = [("s50", f"s{i:02}") for i in range(99) if i != 50]
+    rows = spark.createDataFrame([*chain, *star, ("x", "x")], "a string, b string")
+    found = {r["node"]: r["component"] for r in identities.connected_components(identities.both_ways(rows)).collect()}
+    assert found == {n: {"c": "c00", "s": "s00", "x": "x"}[n[0]] for pair in [*chain, *star, ("x", "x")] for n in pair}
