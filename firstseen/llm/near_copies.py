@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstseen.llm.words import U64, mix, shingles, slices, text_bytes
-from firstseen.plans.identities import connected_components
+from firstseen.plans.identities import both_ways, connected_components
 from firstseen.sources.tables import stage
 
 SIMILARITY = 0.8
@@ -43,6 +43,8 @@ SKETCH_SIMILARITY = 0.6
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 4 << 20
 LINKS_PER_BATCH = 4096
+# Words of 64 bits in the filter that keeps other texts out of a shuffle.
+FILTER_WORDS = 1 << 18
 EMPTY = np.iinfo(np.uint64).max
 
 
@@ -132,9 +134,20 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     return rows.join(kept, "band").select("node", "shingles", "band", "parts")
 
 
+def likely_in(rows: DataFrame, nodes: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The `rows` whose `node` is in `nodes`, and few others, without a shuffle of
+    `rows`. Each node sets one bit of a filter with `words` rows at most, which is
+    small enough to broadcast however many nodes there are."""
+    word, bit = F.pmod(F.xxhash64("node"), F.lit(words)).alias("word"), F.pmod(F.hash("node"), F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = F.broadcast(nodes.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    return rows.join(bits, word == F.col("word")).where(F.col("bits").bitwiseAND(mask) != 0).select(*rows.columns)
+
+
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """`node`, `sketch` (16 bits a register) and `elements` (the sorted hashes of
-    its shingles, 64 bits each) of the documents whose ids are in `nodes`."""
+    its shingles, 64 bits each) of the documents whose ids are in `nodes`, and of few
+    others, which the join with cells leaves out. Texts are not shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +162,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("node"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.join(nodes, "node", "left_semi").mapInArrow(run, "node long, sketch binary, elements binary")
+    return likely_in(rows, nodes).mapInArrow(run, "node long, sketch binary, elements binary")
 
 
 def cells_of_parts(members: DataFrame) -> DataFrame:
@@ -262,19 +275,13 @@ def links_in_cells(cells: DataFrame, sets: DataFrame, similarity: float) -> Data
     return met.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Links in both directions, and each end with itself."""
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return ends.unionByName(ends.select("a", F.col("a").alias("b"))).distinct()
-
-
 def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Classes (`node`, `component`) after further links between their nodes or
     nodes that were alone."""
     for end in ("a", "b"):
         links = links.join(classes.withColumnRenamed("node", end), end, "left")
         links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-    joined = connected_components(_both_ways(links)).select(F.col("node").alias("old"), F.col("component").alias("new"))
+    joined = connected_components(both_ways(links)).select(F.col("node").alias("old"), F.col("component").alias("new"))
     alone = joined.select(F.col("old").alias("node"), F.col("old").alias("component")).join(classes, "node", "left_anti")
     classes = classes.unionByName(alone).join(joined, F.col("component") == F.col("old"), "left")
     return classes.select("node", F.coalesce("new", "component").alias("component"))
@@ -299,7 +306,7 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     members = stage(shared_buckets(texts.where("node is not null")), "shared-buckets")
     sets = stage(shingle_sets(docs, members.select("node").distinct()), "shingle-sets")
     links = stage(links_in_cells(cells_of_parts(members), sets, similarity), "near-links")
-    classes = connected_components(_both_ways(links))
+    classes = connected_components(both_ways(links))
     large = members.where("parts > 1")
     if not large.isEmpty():
         links = stage(links_in_cells(cells_between_classes(large, classes), sets, similarity), "near-links")

@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from firstseen.llm.near_copies import (
     REGISTERS,
     cells_between_classes,
     cells_of_parts,
     joining_links,
+    likely_in,
     links_in_cells,
     near_copy_classes,
     prob_minhash,
@@ -145,3 +147,12 @@ def test_rows_without_id_and_empty_table(spark):
         ["Row(doc_id=None, class_id=4)", "Row(doc_id=None, class_id=None)", *["Row(doc_id=4, class_id=4)"] * 2]
     )
     assert near_copy_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_filter_keeps_all_nodes_and_few_others(spark):
+    nodes = spark.range(0, 40_000, 40).select(F.col("id").alias("node"))
+    rows = spark.range(40_000).select(F.col("id").alias("node"), F.lit("text").alias("text"))
+    kept = likely_in(rows, nodes, words=1024)
+    found = {r["node"] for r in kept.collect()}
+    assert found >= set(range(0, 40_000, 40))
+    assert kept.columns == rows.columns and len(found) < 2_500
