@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen.llm.samples import bounded_sample, held_out
-from firstseen.llm.words import REMEMBERED_WORDS, text_bytes
+from firstseen.llm.words import REMEMBERED_WORDS, slices, text_bytes
 
 BUCKETS = 1 << 20  # terms are hashed to so many
 TERMS = 4096  # buckets that tell most about the label enter the model
@@ -27,6 +27,8 @@ STEPS, BATCH = 1500, 256  # of fitting
 TOXIC_SCORE = 0.7
 # Bound of the labelled texts that the driver gathers for fitting.
 MOST_LABELLED = 20_000
+# Bytes of text scored at once, to bound a task's memory.
+SCORED_BYTES = 1 << 20
 PUNCTUATION = b".,;:!?\"'()[]*#$%&|<>-"
 
 
@@ -128,8 +130,9 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", most
 
     def run(batches):
         for batch in batches:
-            terms = [text_terms(t) for t in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(terms, pa.list_(pa.int32()))], ["label", "terms"])
+            for part in slices(batch, most_bytes=SCORED_BYTES):
+                terms = [text_terms(t) for t in text_bytes(part.column("text"))]
+                yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(terms, pa.list_(pa.int32()))], ["label", "terms"])
 
     found = rows.mapInArrow(run, "label double, terms array<int>").toArrow()
     return fit([np.array(t, np.int32) for t in found["terms"].to_numpy()], found["label"].to_numpy())
@@ -140,7 +143,9 @@ def toxicity(model: FactorizationMachine, text: Column | str) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(text_bytes(texts)), pa.float64())
+        parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), most_bytes=SCORED_BYTES)
+        scores = [model.scores(text_bytes(part.column("text"))) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
 
     return score(text)
 
