@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstseen.sources import feeds
-from firstseen.sources.tables import overwrite_partitions, read_partitioned
+from firstseen.sources.tables import AVRO, overwrite_partitions, read_partitioned
 from firstseen.session import shared_work_dir
 
 DDL = "v long, pt string"
@@ -82,3 +82,10 @@ def test_day_survives_a_failed_write_and_a_rewrite_from_its_own_rows(spark):
     own = read_partitioned(spark, path, ddl)
     overwrite_partitions(own.where("n = 1").withColumn("n", F.col("n") + 10), path, days)
     assert rows() == [(11, days[0])]
+
+
+def test_avro_days_are_written_compact(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "2024-03-01")], "mid string, pt string")
+    overwrite_partitions(rows, str(tmp_path / "out"), ["2024-03-01"], fmt=AVRO)
+    files = list((tmp_path / "out").rglob("part-*.avro"))
+    assert files and all(b"zstandard" in f.read_bytes() for f in files)
