@@ -43,6 +43,8 @@ SKETCH_SIMILARITY = 0.6
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 4 << 20
 LINKS_PER_BATCH = 4096
+# Bytes of text sketched at once, to bound a task's memory.
+SKETCHED_BYTES = 1 << 20
 # Words of 64 bits in the filter that keeps other texts out of a shuffle.
 FILTER_WORDS = 1 << 18
 EMPTY = np.iinfo(np.uint64).max
@@ -95,7 +97,7 @@ def sketches(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SKETCHED_BYTES):
                 _, text, registers = sketch_texts(text_bytes(part.column("text")))
                 bands = np.zeros((len(registers), REGISTERS // BAND_REGISTERS), U64)
                 for k in range(BAND_REGISTERS):
@@ -151,7 +153,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SKETCHED_BYTES):
                 elements, text, registers = sketch_texts(text_bytes(part.column("text")))
                 elements = elements[np.lexsort((elements, text))]
                 ends = np.cumsum(np.bincount(text, minlength=len(registers)))

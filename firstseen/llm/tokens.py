@@ -8,9 +8,11 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
+from firstseen.llm.words import WordMemory
+
 # Words remembered per Python worker (about 200 bytes each); beyond it the
 # memory starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
 _WORD_AND_MARK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:*#$%&|!?]*)")
 _PROBES = ("Ab cD", "one,\ntwo  three", "x.\t7up (that)", "Zürich ça va")
 # Byte-level vocabularies spell bytes that don't print as letters from U+0100 on.
@@ -60,17 +62,17 @@ class TextTokenizer:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-class _WordIds(dict):
+class _WordIds(WordMemory):
+    most_words = REMEMBERED_WORDS
+
     def __init__(self, tokenizer: TextTokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
         ids = self.tokenizer.word(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         if len(word) <= 64:
-            self[word] = ids
+            self.remember(word, ids)
         return ids
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstseen.llm.samples import bounded_sample, held_out
-from firstseen.llm.words import REMEMBERED_WORDS, slices, text_bytes
+from firstseen.llm.words import WordMemory, slices, text_bytes
 
 BUCKETS = 1 << 20  # terms are hashed to so many
 TERMS = 4096  # buckets that tell most about the label enter the model
@@ -32,13 +32,12 @@ SCORED_BYTES = 1 << 20
 PUNCTUATION = b".,;:!?\"'()[]*#$%&|<>-"
 
 
-class TermBuckets(dict):
+class TermBuckets(WordMemory):
     """Bucket of each word, without case and outer punctuation."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        bucket = self[word] = xxhash.xxh3_64_intdigest(word.lower().strip(PUNCTUATION)) % BUCKETS
+        bucket = xxhash.xxh3_64_intdigest(word.lower().strip(PUNCTUATION)) % BUCKETS
+        self.remember(word, bucket)
         return bucket
 
 

@@ -17,20 +17,38 @@ import xxhash
 
 SHINGLE_WORDS = 5
 # Words remembered per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 # Bytes of text that one numpy pass handles, to bound a task's memory.
 BATCH_BYTES = 8 << 20
 
 U64 = np.uint64
 
 
-class WordCodes(dict):
-    """64-bit code of each word, computed once per word and worker."""
+class WordMemory(dict):
+    """What a Python worker has computed for words.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
+    Workers live on from stage to stage, so their memories would add up. A worker
+    keeps one: the first new word in a memory clears the one used before."""
+
+    most_words = REMEMBERED_WORDS
+    _kept: WordMemory | None = None
+
+    def remember(self, word: bytes | str, value: int | bytes) -> None:
+        if WordMemory._kept is not self:
+            if WordMemory._kept is not None:
+                WordMemory._kept.clear()
+            WordMemory._kept = self
+        if len(self) >= self.most_words:
             self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
+        self[word] = value
+
+
+class WordCodes(WordMemory):
+    """64-bit code of each word."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = xxhash.xxh3_64_intdigest(word)
+        self.remember(word, code)
         return code
 
 
